@@ -14,28 +14,51 @@ def _d(c: str) -> str:
 
 _MONEY = ", ".join(_d(c) for c in ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
                                   "improvement_surcharge", "total_amount", "congestion_surcharge"))
-_EXTRACTED = "TIMESTAMPTZ '2024-01-01 00:00:00+00' AS extracted_at"
 
-LANDED_TRIPS_SQL = f"""
+
+def landed_trips_sql(services=("yellow", "green"), first_month: str | None = None,
+                     end_month: str | None = None, extracted_at: str = "2024-01-01 00:00:00") -> str:
+    """Landed rows of the services' monthly files for months in ``[first_month, end_month)`` ('YYYY-MM')."""
+    ext = f"TIMESTAMPTZ '{extracted_at}+00' AS extracted_at"
+    parts = []
+    for service in services:
+        where = ""
+        if first_month is not None:
+            where = (f" WHERE filename >= '{service}_tripdata_{first_month}.csv'"
+                     f" AND filename < '{service}_tripdata_{end_month}.csv'")
+        parts.append((_YELLOW if service == "yellow" else _GREEN).format(ext=ext, where=where))
+    return "\nUNION ALL\n".join(parts)
+
+
+_YELLOW = f"""
 SELECT CAST(VendorID AS INTEGER) AS vendor_id, tpep_pickup_datetime AS pickup_datetime,
        tpep_dropoff_datetime AS dropoff_datetime, CAST(passenger_count AS INTEGER) AS passenger_count,
        {_d('trip_distance')}, CAST(RatecodeID AS INTEGER) AS ratecode_id, store_and_fwd_flag,
        CAST(PULocationID AS INTEGER) AS pickup_location_id, CAST(DOLocationID AS INTEGER) AS dropoff_location_id,
-       CAST(payment_type AS INTEGER) AS payment_type, {_MONEY}, 'yellow' AS taxi_type, {_EXTRACTED}
-FROM yellow_trips
-UNION ALL
-SELECT CAST(VendorID AS INTEGER), lpep_pickup_datetime, lpep_dropoff_datetime,
-       CAST(passenger_count AS INTEGER), {_d('trip_distance')}, {_CODE.format(c='RatecodeID')},
-       store_and_fwd_flag, CAST(PULocationID AS INTEGER), CAST(DOLocationID AS INTEGER),
-       {_CODE.format(c='payment_type')}, {_MONEY}, 'green', {_EXTRACTED}
-FROM green_trips
+       CAST(payment_type AS INTEGER) AS payment_type, {_MONEY}, 'yellow' AS taxi_type, {{ext}}
+FROM yellow_trips{{where}}
+"""
+
+_GREEN = f"""
+SELECT CAST(VendorID AS INTEGER) AS vendor_id, lpep_pickup_datetime AS pickup_datetime,
+       lpep_dropoff_datetime AS dropoff_datetime, CAST(passenger_count AS INTEGER) AS passenger_count,
+       {_d('trip_distance')}, {_CODE.format(c='RatecodeID')} AS ratecode_id,
+       store_and_fwd_flag, CAST(PULocationID AS INTEGER) AS pickup_location_id,
+       CAST(DOLocationID AS INTEGER) AS dropoff_location_id,
+       {_CODE.format(c='payment_type')} AS payment_type, {_MONEY}, 'green' AS taxi_type, {{ext}}
+FROM green_trips{{where}}
 """
 
-STAGED_TRIPS_SQL = f"""
-WITH l AS ({LANDED_TRIPS_SQL}),
+LANDED_TRIPS_SQL = landed_trips_sql()
+
+
+def staged_trips_sql(start: str = "2019-01-01", end: str = "2021-01-01", landed: str = LANDED_TRIPS_SQL) -> str:
+    """Staged rows for pickups in ``[start, end)`` over the given landed rows."""
+    return f"""
+WITH l AS ({landed}),
 f AS (
   SELECT * FROM l
-  WHERE pickup_datetime >= TIMESTAMP '2019-01-01' AND pickup_datetime < TIMESTAMP '2021-01-01'
+  WHERE pickup_datetime >= TIMESTAMP '{start}' AND pickup_datetime < TIMESTAMP '{end}'
     AND pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
     AND fare_amount >= 0 AND total_amount >= 0 AND trip_distance >= 0),
 r AS (
@@ -56,6 +79,9 @@ WHERE r.rn = 1
 """
 
 
+STAGED_TRIPS_SQL = staged_trips_sql()
+
+
 def _units(c: str) -> str:
     # Value in exact 1e-10 units, as DuckDB reads a double into a decimal.
     return f"CAST(round({c} * 10000000000) AS HUGEINT)"

@@ -150,3 +150,64 @@ TRIPS_IN_MONTH_SQL = f"""
 SELECT CAST(sum(total_monthly_trips) AS BIGINT) AS trips FROM ({FCT_MONTHLY_ZONE_REVENUE_SQL})
 WHERE service_type = 'Green' AND revenue_month = DATE '2019-10-01'
 """
+
+
+def _check(model: str, test: str, column: str, failures: str, source: str) -> str:
+    return (f"SELECT '{model}' AS model, '{test}' AS test, '{column}' AS column_name, "
+            f"CAST(({failures}) AS BIGINT) AS failures FROM {source}")
+
+
+def _not_null(model: str, rel: str, col: str) -> str:
+    return _check(model, "not_null", col, f"count(*) FILTER (WHERE {col} IS NULL)", rel)
+
+
+def _unique(model: str, rel: str, col: str) -> str:
+    inner = f"SELECT count(*) FROM (SELECT {col} FROM {rel} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1)"
+    return f"SELECT '{model}' AS model, 'unique' AS test, '{col}' AS column_name, CAST(({inner}) AS BIGINT) AS failures"
+
+
+def _accepted(model: str, rel: str, col: str) -> str:
+    return _check(model, "accepted_values", col,
+                  f"count(*) FILTER (WHERE {col} IS NOT NULL AND {col} NOT IN ('Green', 'Yellow'))", rel)
+
+
+def _related(model: str, rel: str, col: str, parent: str, key: str) -> str:
+    inner = (f"SELECT count(*) FROM {rel} c WHERE c.{col} IS NOT NULL AND NOT EXISTS "
+             f"(SELECT 1 FROM {parent} p WHERE p.{key} = c.{col})")
+    return f"SELECT '{model}' AS model, 'relationships' AS test, '{col}' AS column_name, CAST(({inner}) AS BIGINT) AS failures"
+
+
+def _report(ctes: str, parts: list[str]) -> str:
+    body = "\nUNION ALL\n".join(parts)
+    return (f"WITH {ctes}, r AS ({body})\nSELECT model, test, column_name, failures, "
+            "CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM r")
+
+
+STAR_STAGING_TESTS_SQL = _report(
+    f"g AS ({STG_GREEN_TRIPDATA_SQL}), y AS ({STG_YELLOW_TRIPDATA_SQL}), e AS ({TRIPS_ENRICHED_SQL})",
+    [_unique("payment_type_lookup", "payment_type_lookup", "payment_type"),
+     _not_null("payment_type_lookup", "payment_type_lookup", "payment_type"),
+     _not_null("stg_green_tripdata", "g", "vendor_id"), _not_null("stg_green_tripdata", "g", "pickup_datetime"),
+     _not_null("stg_yellow_tripdata", "y", "vendor_id"), _not_null("stg_yellow_tripdata", "y", "pickup_datetime"),
+     _unique("trips_enriched", "e", "trip_id"), _not_null("trips_enriched", "e", "trip_id")]
+    + [_not_null("trips_enriched", "e", c) for c in ("vendor_id", "service_type", "pickup_datetime", "total_amount")]
+    + [_accepted("trips_enriched", "e", "service_type")])
+
+_KEY = "pickup_zone, revenue_month, service_type"
+
+STAR_MART_TESTS_SQL = _report(
+    f"z AS ({DIM_ZONES_SQL}), f AS ({FCT_TRIPS_SQL}), v AS (SELECT DISTINCT vendor_id FROM f), "
+    f"m AS ({FCT_MONTHLY_ZONE_REVENUE_SQL})",
+    [_unique("dim_zones", "z", "location_id"), _not_null("dim_zones", "z", "location_id"),
+     _unique("dim_vendors", "v", "vendor_id"), _not_null("dim_vendors", "v", "vendor_id"),
+     _unique("fct_trips", "f", "trip_id"), _not_null("fct_trips", "f", "trip_id")]
+    + [_not_null("fct_trips", "f", c) for c in ("vendor_id", "service_type", "pickup_datetime", "total_amount")]
+    + [_accepted("fct_trips", "f", "service_type"),
+       _related("fct_trips", "f", "pickup_location_id", "z", "location_id"),
+       _related("fct_trips", "f", "dropoff_location_id", "z", "location_id"),
+       "SELECT 'fct_monthly_zone_revenue' AS model, 'unique_combination' AS test, "
+       f"'{_KEY.replace(' ', '')}' AS column_name, CAST((SELECT count(*) FROM (SELECT {_KEY} FROM m "
+       f"GROUP BY {_KEY} HAVING count(*) > 1)) AS BIGINT) AS failures"]
+    + [_not_null("fct_monthly_zone_revenue", "m", c)
+       for c in ("pickup_zone", "revenue_month", "service_type", "revenue_monthly_total_amount", "total_monthly_trips")]
+    + [_accepted("fct_monthly_zone_revenue", "m", "service_type")])
