@@ -44,6 +44,12 @@ def small_root():
     return data_root("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_root():
+    """The small copy of the tables with NULLs, repeated rows and repeated keys (next to sf0.001)."""
+    return data_root("odd")
+
+
 @pytest.fixture()
 def scratch():
     """A new folder for one test's written files."""

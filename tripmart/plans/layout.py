@@ -58,8 +58,13 @@ def dataset_copy(spark: SparkSession, root: str, destination: str,
 
 
 def warehouse_database(spark: SparkSession, name: str = "tripmart") -> str:
-    """A catalog database whose managed tables live in the shared workspace."""
-    location = f"{checkpoint_root(spark)}/tripmart/warehouse/{name}.db"
+    """A catalog database whose managed tables live in the shared workspace.
+
+    The location is specific to the Spark application, as the session
+    catalog only lives as long as the application does.
+    """
+    app = spark.sparkContext.applicationId
+    location = f"{checkpoint_root(spark)}/tripmart/warehouse/{app}/{name}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
     return name
 
