@@ -74,9 +74,10 @@ def csv_to_parquet(spark: SparkSession, src: str | Sequence[str], dst: str, sche
     """Convert monthly CSV files into typed Parquet partitioned by year and month.
 
     Year and month come from each file's name, not from pickup times.  All
-    files are read in one scan; rows are dealt over ``files_per_month``
-    writers by a hash of the row, and each writer writes one file per month
-    it holds, so every month gets ``files_per_month`` files.
+    files are read in one scan; rows are dealt round-robin over
+    ``files_per_month`` writers, and each writer writes one file per month
+    it holds, so every month with at least that many rows gets exactly
+    ``files_per_month`` files.
     """
     typed = csv_scan_typed(spark, src, schema)
     ym = F.regexp_extract(F.element_at(F.split("source_path", "/"), -2), _MONTH_IN_NAME, 0)
@@ -84,6 +85,5 @@ def csv_to_parquet(spark: SparkSession, src: str | Sequence[str], dst: str, sche
         F.regexp_extract(F.element_at(F.split("source_path", "/"), -1), _MONTH_IN_NAME, 0))
     out = typed.withColumn("year", F.substring(ym, 1, 4).cast("int")).withColumn(
         "month", F.substring(ym, 6, 2).cast("int")).drop("source_path")
-    salt = F.pmod(F.xxhash64(*[F.col(f.name) for f in schema.fields]), F.lit(files_per_month))
-    (out.repartition(files_per_month, salt).write.mode(mode).partitionBy("year", "month").parquet(dst))
+    out.repartition(files_per_month).write.mode(mode).partitionBy("year", "month").parquet(dst)
     return spark.read.parquet(dst)
