@@ -102,7 +102,7 @@ DROPOFF_DATE = "dropoff_date"
 def write_dropoff_partitioned(df: DataFrame, path: str) -> None:
     """Copy of the yellow trips partitioned by drop-off date, sorted by vendor in each file."""
     with_day = df.withColumn(DROPOFF_DATE, F.to_date("tpep_dropoff_datetime"))
-    partition_cluster_write(with_day, path, DROPOFF_DATE, ["VendorID"])
+    partition_cluster_write(with_day, path, DROPOFF_DATE, ["VendorID"], spread_by=["tpep_dropoff_datetime"])
 
 
 def vendors_with_dropoffs(df: DataFrame, lo: dt.datetime, hi: dt.datetime,

@@ -152,18 +152,17 @@ def trips_enriched(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
     The kept row has the earliest drop-off (NULL counts as latest); further
     ties go to the row smallest in the remaining columns, in output order.
     """
-    with_ids = unioned.select(
-        surrogate_key(*TRIP_KEY).alias("trip_id"),
-        *[c for c in unioned.columns if c != "payment_type"],
-        F.coalesce(F.col("payment_type"), F.lit(0)).alias("payment_type"),
-    )
-    order_cols = [c for c in ENRICHED_COLUMNS if c != "payment_type_description"]
-    deduped = keep_first(with_ids.select(*order_cols), TRIP_KEY, [("dropoff_datetime", True)])
+    coded = unioned.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0)))
+    order_cols = [c for c in ENRICHED_COLUMNS if c not in ("trip_id", "payment_type_description")]
+    deduped = keep_first(coded.select(*order_cols), TRIP_KEY, [("dropoff_datetime", True)])
+    # The id depends on the key only, so it is computed once per kept row and
+    # left out of the plan entirely when a consumer does not read it.
+    with_ids = deduped.withColumn("trip_id", surrogate_key(*TRIP_KEY))
     lookup = bounded_broadcast(payment_types.select(
         F.col("payment_type").alias("__code"), F.col("description").alias("__description")))
-    joined = deduped.join(lookup, deduped["payment_type"] == lookup["__code"], "left")
+    joined = with_ids.join(lookup, with_ids["payment_type"] == lookup["__code"], "left")
     return joined.select(
-        *order_cols,
+        *[c for c in ENRICHED_COLUMNS if c != "payment_type_description"],
         F.coalesce(F.col("__description"), F.lit("Unknown")).alias("payment_type_description"))
 
 

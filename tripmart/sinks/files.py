@@ -39,14 +39,17 @@ def single_file_write(df: DataFrame, path: str) -> None:
     df.repartition(1).write.mode("overwrite").parquet(path)
 
 
-def partition_cluster_write(df: DataFrame, path: str, partition_col: str,
-                            cluster_by: Sequence[str], mode: str = "errorifexists") -> None:
+def partition_cluster_write(df: DataFrame, path: str, partition_col: str, cluster_by: Sequence[str],
+                            mode: str = "errorifexists", spread_by: Sequence[str] = (),
+                            n: int | None = None) -> None:
     """Partition by ``partition_col`` and sort rows by ``cluster_by`` within each file.
 
-    Rows are spread over writers by partition value plus a hash of the
-    cluster keys, so one hot day is written by many tasks, and sorted files
+    Rows are range-partitioned on ``(partition_col, *cluster_by, *spread_by)``:
+    the sampled range bounds split a day that holds a large share of the rows
+    over several writers, while small days stay in one file.  Sorted files
     give the Parquet reader tight min/max statistics on the cluster keys.
     """
-    spread = df.repartition(F.col(partition_col), *[F.col(c) for c in cluster_by])
+    keys = [F.col(partition_col), *[F.col(c) for c in cluster_by], *[F.col(c) for c in spread_by]]
+    spread = df.repartitionByRange(n, *keys) if n else df.repartitionByRange(*keys)
     (spread.sortWithinPartitions(partition_col, *cluster_by)
      .write.mode(mode).partitionBy(partition_col).parquet(path))
