@@ -242,6 +242,25 @@ def fhvhv_base_ids_job(spark: SparkSession, root: str) -> DataFrame:
     return fhvhv_base_ids(read_table(spark, root, "fhvhv_trips"))
 
 
+@job
+def fhvhv_base_ids_udf_job(spark: SparkSession, root: str) -> DataFrame:
+    """The coded base ids through the Arrow-batched Python UDF (must equal the native expression)."""
+    from tripmart.functions.codes import base_id_udf
+    fhvhv = read_table(spark, root, "fhvhv_trips")
+    return fhvhv.select(base_id_udf()("dispatching_base_num").alias("base_id"), "pickup_datetime",
+                        "dropoff_datetime", "PULocationID", "DOLocationID")
+
+
+def partition_row_counts(df: DataFrame) -> DataFrame:
+    """Rows per physical partition, to show how evenly a layout spreads the data."""
+    return df.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+@job
+def partition_row_counts_job(spark: SparkSession, root: str, n: int = 24) -> DataFrame:
+    return partition_row_counts(read_table(spark, root, "fhvhv_trips").repartition(n))
+
+
 @job
 def fhvhv_license_trips_job(spark: SparkSession, root: str) -> DataFrame:
     return fhvhv_license_trips(read_table(spark, root, "fhvhv_trips"))
