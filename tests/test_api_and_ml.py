@@ -73,3 +73,21 @@ def test_tip_model_beats_the_mean_on_held_out_year(spark, root):
     model_rmse, mean_rmse = ml.rmse_against_mean(scored, ml.year_rows(usable, 2019))
     assert model_rmse <= 0.8 * mean_rmse
     assert scored.where(F.col("predicted_tip").isNull()).count() == 0
+
+
+def test_keyed_fetch_and_book_rows(spark, scratch):
+    # Made-up book responses for the test: one key is missing from the body, one list is empty.
+    body = {"ISBN:1": {"title": "Ñandú", "authors": [], "publish_date": "c1975",
+                       "publishers": [{"name": "P"}], "subjects": [{"name": "a"}, {"name": "b"}]}}
+    with open(os.path.join(scratch, "ISBN:1,ISBN:2.json"), "w") as fh:
+        json.dump(body, fh, indent=2)
+    from tripmart.plans.api import book_records, request_batches
+    from tripmart.sources.api import http_keyed_fetcher
+    keys = spark.createDataFrame([("ISBN:1",), ("ISBN:2",)], "key string").coalesce(1)
+    requests = request_batches(keys, batch_size=10)
+    assert sorted(k for r in requests.collect() for k in r["bibkeys"].split(",")) == ["ISBN:1", "ISBN:2"]
+    fetch = http_keyed_fetcher("file://" + scratch + "/{keys}.json", retries=1, backoff=0.0)
+    assert requests.count() == 1
+    rows = book_records(fetch(requests)).collect()
+    assert [(r["book_key"], r["title"], r["authors"], r["publishers"], r["subjects"], r["number_of_pages"])
+            for r in rows] == [("ISBN:1", "Ñandú", [], ["P"], ["a", "b"], None)]

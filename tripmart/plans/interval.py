@@ -258,19 +258,45 @@ def replace_window(spark: SparkSession, path: str, partition_col: str, time_col:
     table.rewrite_partitions(content, affected)
 
 
+STAGED_CHECKS = [
+    Check("staged_trips", "not_null", ("pickup_datetime",)),
+    Check("staged_trips", "not_null", ("dropoff_datetime",)),
+    Check("staged_trips", "not_null", ("taxi_type",)),
+    Check("staged_trips", "non_negative", ("fare_amount",)),
+    Check("staged_trips", "non_negative", ("total_amount",)),
+    Check("staged_trips", "non_negative", ("trip_distance",)),
+    Check("staged_trips", "no_duplicate_trips", tuple(schemas.STAGED_TRIP_KEY)),
+]
+
+
+def report_checks() -> list[Check]:
+    checks = [Check("trips_report", "not_null", ("pickup_date",)),
+              Check("trips_report", "not_null", ("taxi_type",))]
+    return checks + [Check("trips_report", "non_negative", (m,)) for m in REPORT_COLUMNS[3:]]
+
+
 def stage_window(spark: SparkSession, landed: DataFrame, payments: DataFrame, staged_path: str,
-                 start, end) -> DataFrame:
+                 start, end, check: bool = True) -> DataFrame:
+    """Replace the staged table's ``[start, end)`` window and run its declared checks."""
     staged = clean_trips(landed, payments, start, end)
     replace_window(spark, staged_path, PICKUP_MONTH, "pickup_datetime", staged, start, end,
                    month_start("pickup_datetime"))
-    return spark.read.parquet(staged_path)
+    stored = spark.read.parquet(staged_path)
+    if check:
+        raise_on_failure(run_checks(spark, {"staged_trips": stored}, STAGED_CHECKS))
+    return stored
 
 
-def report_window(spark: SparkSession, staged: DataFrame, report_path: str, start, end) -> DataFrame:
+def report_window(spark: SparkSession, staged: DataFrame, report_path: str, start, end,
+                  check: bool = True) -> DataFrame:
+    """Replace the daily report's ``[start, end)`` window and run its declared checks."""
     report = daily_trips_report(staged, start, end)
     replace_window(spark, report_path, REPORT_MONTH, "pickup_date", report, start, end,
                    F.trunc("pickup_date", "month"))
-    return spark.read.parquet(report_path)
+    stored = spark.read.parquet(report_path)
+    if check:
+        raise_on_failure(run_checks(spark, {"trips_report": stored}, report_checks()))
+    return stored
 
 
 def landed_checks(landed: DataFrame, payments: DataFrame, staged: DataFrame,
@@ -284,19 +310,8 @@ def landed_checks(landed: DataFrame, payments: DataFrame, staged: DataFrame,
         Check("payment_lookup", "not_null", ("payment_type_id",)),
         Check("payment_lookup", "unique", ("payment_type_id",)),
         Check("payment_lookup", "not_null", ("payment_type_name",)),
-        Check("staged_trips", "not_null", ("pickup_datetime",)),
-        Check("staged_trips", "not_null", ("dropoff_datetime",)),
-        Check("staged_trips", "not_null", ("taxi_type",)),
-        Check("staged_trips", "non_negative", ("fare_amount",)),
-        Check("staged_trips", "non_negative", ("total_amount",)),
-        Check("staged_trips", "non_negative", ("trip_distance",)),
-        Check("staged_trips", "no_duplicate_trips", tuple(schemas.STAGED_TRIP_KEY)),
-        Check("trips_report", "not_null", ("pickup_date",)),
-        Check("trips_report", "not_null", ("taxi_type",)),
     ]
-    for m in REPORT_COLUMNS[3:]:
-        checks.append(Check("trips_report", "non_negative", (m,)))
-    return tables, checks
+    return tables, checks + STAGED_CHECKS + report_checks()
 
 
 # ----------------------------------------------------------------- jobs ----
@@ -333,20 +348,21 @@ def monthly_trip_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     return landed.select(*LANDED_COLUMNS)
 
 
-def _pipeline(spark: SparkSession, root: str, start, end, taxi_types=("yellow", "green")):
+def _pipeline(spark: SparkSession, root: str, start, end, taxi_types=("yellow", "green"), report: bool = True,
+              check: bool = True):
     paths = {k: new_folder(spark, k) for k in ("landed_trips", "staged_trips", "trips_report")}
     landed = monthly_trip_ingest(spark, root, paths["landed_trips"], taxi_types, start, end)
     payments = load_payment_seed(spark, root)
     staged = stage_window(spark, landed, payments, paths["staged_trips"],
-                          dt.datetime.combine(start, dt.time()), dt.datetime.combine(end, dt.time()))
-    report = report_window(spark, staged, paths["trips_report"], start, end)
-    return landed, payments, staged, report
+                          dt.datetime.combine(start, dt.time()), dt.datetime.combine(end, dt.time()), check)
+    daily = report_window(spark, staged, paths["trips_report"], start, end, check) if report else None
+    return landed, payments, staged, daily
 
 
 @job
 def staged_trips_window_job(spark: SparkSession, root: str) -> DataFrame:
     start, end = SERVICE_WINDOW
-    _, _, staged, _ = _pipeline(spark, root, start, end)
+    _, _, staged, _ = _pipeline(spark, root, start, end, report=False)
     return staged.select(*STAGED_COLUMNS)
 
 
@@ -387,7 +403,7 @@ def trips_backfill_job(spark: SparkSession, root: str) -> DataFrame:
 def interval_checks_job(spark: SparkSession, root: str) -> DataFrame:
     """The 22 declared checks of the interval pipeline's tables for one window."""
     start, end = SERVICE_WINDOW
-    tables, checks = landed_checks(*_pipeline(spark, root, start, end))
+    tables, checks = landed_checks(*_pipeline(spark, root, start, end, check=False))
     report = run_checks(spark, tables, checks)
     return report.select(F.col("model").alias("asset"), F.col("test").alias("check_name"),
                          "column_name", "failures", "status")

@@ -241,8 +241,9 @@ def staged_views(spark: SparkSession, root: str, target: str = "prod") -> dict[s
 
 
 def build_enriched(spark: SparkSession, root: str, target: str = "prod") -> DataFrame:
-    views = staged_views(spark, root, target)
-    unioned = trips_unioned(views["stg_green_tripdata"], views["stg_yellow_tripdata"])
+    green = stg_green(read_table(spark, root, "green_trips"), target)
+    yellow = stg_yellow(read_table(spark, root, "yellow_trips"), target)
+    unioned = trips_unioned(green, yellow)
     return trips_enriched(unioned, read_table(spark, root, "payment_type_lookup"))
 
 
