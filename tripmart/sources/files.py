@@ -87,3 +87,18 @@ def csv_to_parquet(spark: SparkSession, src: str | Sequence[str], dst: str, sche
         "month", F.substring(ym, 6, 2).cast("int")).drop("source_path")
     out.repartition(files_per_month).write.mode(mode).partitionBy("year", "month").parquet(dst)
     return spark.read.parquet(dst)
+
+
+def parquet_multi_scan(spark: SparkSession, *paths: str, glob: str | None = None,
+                       recursive: bool = False) -> DataFrame:
+    """Read several Parquet files or folders (paths, globs, nested folders) as one table.
+
+    All paths are listed in one scan, so Spark plans one set of splits over
+    every file instead of one job per file.
+    """
+    reader = spark.read
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    return reader.parquet(*paths)
