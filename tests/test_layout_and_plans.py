@@ -95,3 +95,13 @@ def test_dedup_ignores_input_order(spark, root):
 def test_dedup_cuts_hot_keys_before_the_shuffle(spark, root):
     plan = plan_text(star.build_enriched(spark, root))
     assert "WindowGroupLimit" in plan
+
+
+def test_daily_report_reads_only_the_window_months(spark, root):
+    payments = interval.load_payment_seed(spark, root)
+    landed = interval.read_monthly_files(spark, root, ("green",), dt.date(2019, 1, 1), dt.date(2019, 7, 1))
+    path = new_folder(spark, "staged")
+    staged = interval.stage_window(spark, landed, payments, path, dt.datetime(2019, 1, 1), dt.datetime(2019, 7, 1))
+    report = interval.daily_trips_report(staged, dt.date(2019, 3, 10), dt.date(2019, 3, 11))
+    plan = plan_text(report)
+    assert "PartitionFilters: [isnotnull(pickup_month" in plan and "2019-03-01" in plan

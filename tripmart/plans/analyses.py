@@ -178,21 +178,25 @@ def trip_duration_quantiles(trips: DataFrame, accuracy: int = 10000) -> DataFram
 
 @job
 def short_trip_count_job(spark: SparkSession, root: str) -> DataFrame:
+    """One month's green trips of at most a given distance."""
     return short_trip_count(read_table(spark, root, "green_trips"))
 
 
 @job
 def longest_distance_day_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pickup day of the longest green trip below a distance cap."""
     return longest_distance_day(read_table(spark, root, "green_trips"))
 
 
 @job
 def top_pickup_zone_for_day_job(spark: SparkSession, root: str) -> DataFrame:
+    """Zone names ranked by one day's total amount of green pickups."""
     return top_pickup_zone_for_day(read_table(spark, root, "green_trips"), read_table(spark, root, "taxi_zones"))
 
 
 @job
 def largest_tip_dropoff_zone_job(spark: SparkSession, root: str) -> DataFrame:
+    """Drop-off zones ranked by the largest tip from one pickup zone in a month."""
     return largest_tip_dropoff_zone(read_table(spark, root, "green_trips"), read_table(spark, root, "taxi_zones"))
 
 
@@ -209,36 +213,43 @@ def rows_by_file_range_job(spark: SparkSession, root: str, year: int = 2020) ->
 
 @job
 def zero_fare_count_job(spark: SparkSession, root: str) -> DataFrame:
+    """Yellow trips with a fare of exactly zero."""
     return zero_fare_count(read_table(spark, root, "yellow_trips"))
 
 
 @job
 def trips_on_day_job(spark: SparkSession, root: str) -> DataFrame:
+    """Yellow pickups on one calendar day."""
     return trips_on_day(read_table(spark, root, "yellow_trips"))
 
 
 @job
 def longest_duration_trip_job(spark: SparkSession, root: str) -> DataFrame:
+    """The yellow trips with the longest duration in hours."""
     return longest_duration_trip(read_table(spark, root, "yellow_trips"))
 
 
 @job
 def least_frequent_pickup_zones_job(spark: SparkSession, root: str) -> DataFrame:
+    """The zone names with the fewest yellow pickups."""
     return least_frequent_pickup_zones(read_table(spark, root, "yellow_trips"), read_table(spark, root, "taxi_zones"))
 
 
 @job
 def top_zone_for_year_job(spark: SparkSession, root: str) -> DataFrame:
+    """Zones ranked by one service's revenue in one year, from the monthly report."""
     return top_zone_for_year(star.monthly_zone_revenue(star.build_fact(spark, root)))
 
 
 @job
 def trips_in_month_job(spark: SparkSession, root: str) -> DataFrame:
+    """Total trips of one service in one month, from the monthly report."""
     return trips_in_month(star.monthly_zone_revenue(star.build_fact(spark, root)))
 
 
 @job
 def fhvhv_base_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    """Coded short base id of every high-volume trip."""
     return fhvhv_base_ids(read_table(spark, root, "fhvhv_trips"))
 
 
@@ -258,11 +269,13 @@ def partition_row_counts(df: DataFrame) -> DataFrame:
 
 @job
 def partition_row_counts_job(spark: SparkSession, root: str, n: int = 24) -> DataFrame:
+    """Rows per physical partition after an even repartition of the high-volume trips."""
     return partition_row_counts(read_table(spark, root, "fhvhv_trips").repartition(n))
 
 
 @job
 def fhvhv_license_trips_job(spark: SparkSession, root: str) -> DataFrame:
+    """One licence's high-volume trips with pickup and drop-off dates and locations."""
     return fhvhv_license_trips(read_table(spark, root, "fhvhv_trips"))
 
 
@@ -272,6 +285,7 @@ FRESHNESS_NOW = dt.datetime(2021, 1, 2)
 
 @job
 def source_freshness_job(spark: SparkSession, root: str, now: dt.datetime = FRESHNESS_NOW) -> DataFrame:
+    """Age of the newest pickup in each raw source, with warn and error limits."""
     sources = {"green_trips": (read_table(spark, root, "green_trips"), "lpep_pickup_datetime"),
                "yellow_trips": (read_table(spark, root, "yellow_trips"), "tpep_pickup_datetime")}
     return source_freshness(sources, now)
@@ -284,9 +298,11 @@ def _both_services(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def approx_distinct_pickup_zones_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct pickup locations per service and month (HyperLogLog)."""
     return approx_distinct_pickup_zones(_both_services(spark, root))
 
 
 @job
 def trip_duration_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 95th-percentile trip duration per service and month."""
     return trip_duration_quantiles(_both_services(spark, root))

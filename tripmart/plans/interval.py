@@ -193,6 +193,11 @@ def daily_trips_report(staged: DataFrame, start: dt.date, end: dt.date) -> DataF
     lookup's own ``'unknown'``.  Sums and means are exact, rounded to cents.
     """
     rows = staged.where(in_window("pickup_datetime", _ts(start), _ts(end)))
+    if PICKUP_MONTH in staged.columns:
+        # The stored table is partitioned by pickup month: the matching month
+        # predicate lets the scan skip every month outside the window.
+        first = dt.date(start.year, start.month, 1)
+        rows = rows.where((F.col(PICKUP_MONTH) >= F.lit(first)) & (F.col(PICKUP_MONTH) < F.lit(end)))
     grouped = rows.groupBy(
         F.to_date("pickup_datetime").alias("pickup_date"),
         F.col("taxi_type"),
@@ -361,6 +366,7 @@ def _pipeline(spark: SparkSession, root: str, start, end, taxi_types=("yellow",
 
 @job
 def staged_trips_window_job(spark: SparkSession, root: str) -> DataFrame:
+    """Clean, deduplicate and label the landed trips of a window, replacing that window in the staged table."""
     start, end = SERVICE_WINDOW
     _, _, staged, _ = _pipeline(spark, root, start, end, report=False)
     return staged.select(*STAGED_COLUMNS)
@@ -368,6 +374,7 @@ def staged_trips_window_job(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def daily_trips_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily trips, passengers, distance, fare, tip and revenue per service and payment name, replacing the window in the report."""
     start, end = SERVICE_WINDOW
     _, _, _, report = _pipeline(spark, root, start, end)
     return report.select(*REPORT_COLUMNS)
@@ -395,6 +402,7 @@ def trips_backfill(spark: SparkSession, root: str, landed_path: str, staged_path
 
 @job
 def trips_backfill_job(spark: SparkSession, root: str) -> DataFrame:
+    """Land, stage and report a long range of past months in one run."""
     paths = [new_folder(spark, k) for k in ("landed_trips", "staged_trips", "trips_report")]
     return trips_backfill(spark, root, *paths)
 

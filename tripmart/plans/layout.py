@@ -123,11 +123,13 @@ def vendors_with_dropoffs(df: DataFrame, lo: dt.datetime, hi: dt.datetime,
 
 @job
 def even_file_rewrite_job(spark: SparkSession, root: str, n: int = 24) -> DataFrame:
+    """Rewrite the high-volume trips as evenly sized Parquet files and read them back."""
     return even_file_rewrite(spark, read_table(spark, root, "fhvhv_trips"), new_folder(spark, "fhvhv_even"), n)
 
 
 @job
 def output_file_sizes_job(spark: SparkSession, root: str, n: int = 24) -> DataFrame:
+    """Size of each file written by the even rewrite, and their mean, in MiB."""
     folder = new_folder(spark, "fhvhv_even")
     even_file_rewrite(spark, read_table(spark, root, "fhvhv_trips"), folder, n)
     return file_size_profile(spark, folder)
@@ -135,11 +137,13 @@ def output_file_sizes_job(spark: SparkSession, root: str, n: int = 24) -> DataFr
 
 @job
 def dataset_copy_job(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the four trip datasets to another folder and count the copies."""
     return dataset_copy(spark, root, new_folder(spark, "dataset_copy"))
 
 
 @job
 def distinct_pickup_location_count_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct pickup locations and rows of the yellow trips, read in place and from a managed copy."""
     return distinct_pickup_locations(spark, table_path(root, "yellow_trips"))
 
 
@@ -150,6 +154,7 @@ DEFAULT_DROPOFF_RANGE = (dt.datetime(2020, 3, 1), dt.datetime(2020, 3, 15))
 def dropoff_partitioned_vendors_job(spark: SparkSession, root: str,
                                     lo: dt.datetime = DEFAULT_DROPOFF_RANGE[0],
                                     hi: dt.datetime = DEFAULT_DROPOFF_RANGE[1]) -> DataFrame:
+    """Vendors with drop-offs in a date range, read from a copy partitioned by drop-off date."""
     path = new_folder(spark, "yellow_by_dropoff_date")
     write_dropoff_partitioned(read_table(spark, root, "yellow_trips"), path)
     return vendors_with_dropoffs(spark.read.parquet(path), lo, hi, partitioned=True)

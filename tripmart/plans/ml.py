@@ -84,6 +84,7 @@ def rmse_against_mean(scored: DataFrame, train: DataFrame) -> tuple[float, float
 
 @job
 def tip_model_job(spark: SparkSession, root: str, train_year: int = 2019, score_year: int = 2020) -> DataFrame:
+    """Fit the tip model on one year, save it, load it and score the next year's trips."""
     usable = usable_trips(read_table(spark, root, "yellow_trips"))
     model_path = new_folder(spark, "tip_model")
     fit_and_save(year_rows(usable, train_year), model_path)

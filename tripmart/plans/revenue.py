@@ -107,6 +107,7 @@ def run_monthly_location_revenue(spark: SparkSession, green_path: str, yellow_pa
 
 @job
 def monthly_location_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue per pickup location id and service over raw trips, written as one file."""
     return run_monthly_location_revenue(
         spark, f"{root}/green_trips.parquet", f"{root}/yellow_trips.parquet",
         new_folder(spark, "monthly_location_revenue"))
@@ -114,6 +115,7 @@ def monthly_location_revenue_job(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def service_trip_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Raw trips per service after aligning green and yellow on their shared columns."""
     trips = aligned_trips(read_table(spark, root, "green_trips"), read_table(spark, root, "yellow_trips"))
     return service_trip_counts(spark, trips)
 
@@ -121,6 +123,7 @@ def service_trip_counts_job(spark: SparkSession, root: str) -> DataFrame:
 @job
 def hourly_zone_revenue_job(spark: SparkSession, root: str, service: str = "green",
                             since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
+    """Amount and trip count per pickup hour and location of one service since a start time."""
     hourly = hourly_zone_revenue(service_trips(spark, root, service), since)
     return store_table(spark, hourly, f"hourly_zone_revenue_{service}")
 
@@ -128,6 +131,7 @@ def hourly_zone_revenue_job(spark: SparkSession, root: str, service: str = "gree
 @job
 def hourly_revenue_comparison_job(spark: SparkSession, root: str,
                                   since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
+    """Green and yellow hourly zone revenue side by side, both stored before the join."""
     green = store_table(spark, hourly_zone_revenue(service_trips(spark, root, "green"), since),
                         "hourly_zone_revenue_green")
     yellow = store_table(spark, hourly_zone_revenue(service_trips(spark, root, "yellow"), since),

@@ -256,16 +256,19 @@ def build_fact(spark: SparkSession, root: str, target: str = "prod") -> DataFram
 
 @job
 def stg_green_tripdata_job(spark: SparkSession, root: str) -> DataFrame:
+    """Green trips with a vendor, typed and renamed, as a view."""
     return staged_views(spark, root)["stg_green_tripdata"]
 
 
 @job
 def stg_yellow_tripdata_job(spark: SparkSession, root: str) -> DataFrame:
+    """Yellow trips with a vendor, typed and renamed, as a view."""
     return staged_views(spark, root)["stg_yellow_tripdata"]
 
 
 @job
 def stg_fhv_tripdata_job(spark: SparkSession, root: str) -> DataFrame:
+    """For-hire dispatches that name a base, renamed, as a view."""
     return staged_views(spark, root)["stg_fhv_tripdata"]
 
 
@@ -277,6 +280,7 @@ def fhv_staged_row_count_job(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def trips_unioned_job(spark: SparkSession, root: str) -> DataFrame:
+    """Staged green and yellow trips in one table with a service label, stored."""
     views = staged_views(spark, root)
     unioned = trips_unioned(views["stg_green_tripdata"], views["stg_yellow_tripdata"])
     return store_table(spark, unioned, "trips_unioned")
@@ -284,21 +288,25 @@ def trips_unioned_job(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def trips_enriched_job(spark: SparkSession, root: str) -> DataFrame:
+    """Unioned trips with surrogate ids and payment descriptions, one row per trip key, stored."""
     return store_table(spark, build_enriched(spark, root), "trips_enriched")
 
 
 @job
 def dim_zones_job(spark: SparkSession, root: str) -> DataFrame:
+    """The zone lookup as the zone dimension, stored as a table."""
     return store_table(spark, dim_zones(read_table(spark, root, "taxi_zones")), "dim_zones")
 
 
 @job
 def fct_trips_job(spark: SparkSession, root: str) -> DataFrame:
+    """The trip fact (deduplicated trips with zones and duration), checked against its contract and stored."""
     return store_table(spark, build_fact(spark, root), "fct_trips")
 
 
 @job
 def dim_vendors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Vendors present in the trip fact with their names, stored as a table."""
     return store_table(spark, dim_vendors(build_fact(spark, root)), "dim_vendors")
 
 

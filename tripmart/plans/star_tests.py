@@ -88,15 +88,18 @@ def write_fact_with_contract(spark: SparkSession, fact: DataFrame, path: str) ->
 
 @job
 def star_staging_tests_job(spark: SparkSession, root: str) -> DataFrame:
+    """The declared data tests of the payment seed, the staging models and the enriched trips."""
     return run_staging_tests(spark, root)
 
 
 @job
 def star_mart_tests_job(spark: SparkSession, root: str) -> DataFrame:
+    """The declared data tests of the dimensions, the trip fact and the monthly report."""
     return run_mart_tests(spark, root)
 
 
 @job
 def fct_trips_schema_contract_job(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the trip fact's columns with its declared contract; write the fact only when all match."""
     fact = star.fact_trips(star.build_enriched(spark, root), star.dim_zones(read_table(spark, root, "taxi_zones")))
     return write_fact_with_contract(spark, fact, new_folder(spark, "fct_trips"))
