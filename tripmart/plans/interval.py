@@ -338,9 +338,14 @@ def monthly_trip_ingest(spark: SparkSession, root: str, landed_path: str,
     rows = read_monthly_files(spark, root, taxi_types, start, end, extracted_at, keep_source=True)
     land(spark, landed_path, rows)
     landed = spark.read.parquet(landed_path)
+    # The checks read only the partitions of the files just landed, not the table's history.
+    this_load = landed
+    if start is not None and end is not None:
+        names = [month_file_name(s, m) for s in taxi_types if s in SERVICES for m in months_overlapping(start, end)]
+        this_load = landed.where(F.col(SOURCE_FILE).isin(names))
     checks = [Check("landed", "not_null", ("pickup_datetime",)),
               Check("landed", "not_null", ("taxi_type",))]
-    raise_on_failure(run_checks(spark, {"landed": landed}, checks))
+    raise_on_failure(run_checks(spark, {"landed": this_load}, checks))
     return landed
 
 
