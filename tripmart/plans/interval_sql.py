@@ -111,3 +111,43 @@ SELECT CAST(pickup_datetime AS DATE) AS pickup_date, taxi_type,
 FROM ({STAGED_TRIPS_SQL})
 GROUP BY 1, 2, 3
 """
+
+
+def _check(asset: str, check: str, column: str, failures: str, source: str = "") -> str:
+    src = f" FROM {source}" if source else ""
+    return (f"SELECT '{asset}' AS asset, '{check}' AS check_name, '{column}' AS column_name, "
+            f"CAST(({failures}) AS BIGINT) AS failures{src}")
+
+
+def _nn(asset: str, rel: str, col: str) -> str:
+    return _check(asset, "not_null", col, f"count(*) FILTER (WHERE {col} IS NULL)", rel)
+
+
+def _nonneg(asset: str, rel: str, col: str) -> str:
+    return _check(asset, "non_negative", col, f"count(*) FILTER (WHERE {col} < 0)", rel)
+
+
+_KEY5 = "pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id, fare_amount"
+_MEASURES = ("total_trips", "total_passengers", "total_distance_miles", "total_fare_amount", "total_tip_amount",
+             "total_revenue", "avg_trip_distance_miles", "avg_fare_amount")
+
+_CHECK_PARTS = (
+    [_nn("landed_trips", "l", "pickup_datetime"), _nn("landed_trips", "l", "taxi_type"),
+     _nn("payment_lookup", "payment_lookup", "payment_type_id"),
+     _check("payment_lookup", "unique", "payment_type_id",
+            "SELECT count(*) FROM (SELECT payment_type_id FROM payment_lookup WHERE payment_type_id IS NOT NULL "
+            "GROUP BY payment_type_id HAVING count(*) > 1)"),
+     _nn("payment_lookup", "payment_lookup", "payment_type_name"),
+     _nn("staged_trips", "s", "pickup_datetime"), _nn("staged_trips", "s", "dropoff_datetime"),
+     _nn("staged_trips", "s", "taxi_type"), _nonneg("staged_trips", "s", "fare_amount"),
+     _nonneg("staged_trips", "s", "total_amount"), _nonneg("staged_trips", "s", "trip_distance"),
+     _check("staged_trips", "no_duplicate_trips", _KEY5.replace(" ", ""),
+            f"count(*) - count(DISTINCT ({_KEY5}))", "s"),
+     _nn("trips_report", "r", "pickup_date"), _nn("trips_report", "r", "taxi_type")]
+    + [_nonneg("trips_report", "r", m) for m in _MEASURES])
+
+INTERVAL_CHECKS_SQL = (
+    f"WITH l AS ({LANDED_TRIPS_SQL}), s AS ({STAGED_TRIPS_SQL}), r AS ({DAILY_TRIPS_REPORT_SQL}), "
+    "c AS (" + "\nUNION ALL\n".join(_CHECK_PARTS) + ")\n"
+    "SELECT asset, check_name, column_name, failures, "
+    "CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM c")
