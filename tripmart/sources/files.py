@@ -102,3 +102,44 @@ def parquet_multi_scan(spark: SparkSession, *paths: str, glob: str | None = None
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     return reader.parquet(*paths)
+
+
+def file_schemas(spark: SparkSession, folder: str, glob: str = "*.parquet") -> DataFrame:
+    """``(path, schema)`` of every Parquet file under ``folder``, read from the footers on executors."""
+    import pandas as pd
+
+    listed = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+              .option("recursiveFileLookup", "true").load(folder).select("path"))
+
+    def footers(batches):
+        import pyarrow.parquet as pq
+        from pyarrow import fs as pafs
+        for batch in batches:
+            out = []
+            for path in batch["path"]:
+                filesystem, inner = pafs.FileSystem.from_uri(path)
+                with filesystem.open_input_file(inner) as fh:
+                    schema = pq.read_schema(fh)
+                out.append((path, ", ".join(f"{f.name}:{f.type}" for f in schema)))
+            yield pd.DataFrame(out, columns=["path", "schema"])
+
+    return listed.mapInPandas(footers, "path string, schema string")
+
+
+def parquet_scan_conformed(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Read Parquet files whose column types differ between files, as one table of ``schema``.
+
+    Files are grouped by their footer schema (read on executors); each group
+    is scanned once with its own types and cast to ``schema`` (a missing
+    column reads NULL), and the groups are unioned.  Only the file lists of
+    the few distinct schemas pass through the Spark driver.
+    """
+    from functools import reduce
+
+    from tripmart.operators.unions import conform
+
+    groups = file_schemas(spark, folder).groupBy("schema").agg(F.collect_list("path").alias("paths")).collect()
+    if not groups:
+        return spark.createDataFrame([], schema)
+    parts = [conform(spark.read.parquet(*g["paths"]), schema) for g in groups]
+    return reduce(DataFrame.unionByName, parts)
