@@ -59,3 +59,12 @@ def job(fn):
         return fn(spark, root, *args, **kwargs)
 
     return run
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 128 << 20, minimum: int = 8) -> int:
+    """A starting ``spark.sql.shuffle.partitions`` for a job reading ``input_bytes``.
+
+    Aims at about ``target_bytes`` per shuffle partition before adaptive
+    execution coalesces small ones; 100 TB of input gives about 800,000.
+    """
+    return max(minimum, -(-int(input_bytes) // int(target_bytes)))
