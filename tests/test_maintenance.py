@@ -93,3 +93,21 @@ def test_upsert_rejects_repeated_key_and_leaves_table(spark, root):
     assert _sorted(spark.read.parquet(path).drop(interval.PICKUP_MONTH)) == before
     assert [f.name for f in spark.read.parquet(path).drop(interval.PICKUP_MONTH).schema.fields] == \
         [f.name for f in schemas.STAGED_TRIPS.fields]
+
+
+def test_high_water_mark_skips_emptied_partitions(spark):
+    from tripmart.plans.maintenance import high_water_mark
+    from tripmart.sinks.tables import PartitionedTable
+    t = dt.datetime
+    rows = [(t(2020, 1, 5), dt.date(2020, 1, 1)), (t(2020, 1, 9), dt.date(2020, 1, 1)),
+            (t(2020, 2, 3), dt.date(2020, 2, 1))]
+    df = spark.createDataFrame(rows, "ts timestamp_ntz, m date")
+    path = new_folder(spark, "hwm")
+    table = PartitionedTable(spark, path, "m")
+    table.create(df)
+    assert high_water_mark(spark.read.parquet(path), "ts", "m") == t(2020, 2, 3)
+    table.rewrite_partitions(spark.read.parquet(path).where(F.col("m") < F.lit(dt.date(2020, 2, 1))),
+                             [dt.date(2020, 2, 1)])
+    stored = spark.read.parquet(path)
+    assert stored.count() == 2
+    assert high_water_mark(stored, "ts", "m") == t(2020, 1, 9)

@@ -62,6 +62,21 @@ def merge_new_rows(spark: SparkSession, path: str, partition_col: str, batch: Da
     table.rewrite_partitions(content, affected)
 
 
+def high_water_mark(target: DataFrame, col: str, partition_col: str):
+    """Maximum of ``col`` in a table partitioned by a monotone function of it (e.g. its month).
+
+    Only the newest non-empty partition is scanned, not the whole history;
+    the distinct partition values come from the file listing and footers.
+    """
+    months = sorted((r[0] for r in target.select(partition_col).distinct().collect() if r[0] is not None),
+                    reverse=True)
+    for month in months:
+        mark = target.where(F.col(partition_col) == F.lit(month)).agg(F.max(col)).first()[0]
+        if mark is not None:
+            return mark
+    return target.where(F.col(partition_col).isNull()).agg(F.max(col)).first()[0]
+
+
 def fact_incremental_run(spark: SparkSession, root: str, target_path: str) -> DataFrame:
     """Load fact rows later than the stored maximum pickup and merge them on ``trip_id``.
 
@@ -70,8 +85,12 @@ def fact_incremental_run(spark: SparkSession, root: str, target_path: str) -> Da
     rows changes nothing.
     """
     table = PartitionedTable(spark, target_path, PICKUP_MONTH)
-    target = read_stored(spark, target_path) if table.exists() else None
-    new_rows = high_water_filter(star.build_fact(spark, root), target, "pickup_datetime")
+    fact = star.build_fact(spark, root)
+    if table.exists():
+        mark = high_water_mark(read_stored(spark, target_path), "pickup_datetime", PICKUP_MONTH)
+        new_rows = fact if mark is None else fact.where(F.col("pickup_datetime") > F.lit(mark))
+    else:
+        new_rows = high_water_filter(fact, None, "pickup_datetime")
     merge_new_rows(spark, target_path, PICKUP_MONTH, new_rows, ["trip_id"], month_start("pickup_datetime"))
     stored = read_stored(spark, target_path)
     extra = [c for c in stored.columns if c not in FACT_COLUMNS and c != PICKUP_MONTH]
