@@ -68,3 +68,13 @@ def test_surrogate_key_separates_nulls(spark):
     keys = [r[0] for r in df.select(surrogate_key("a", "b", "c")).collect()]
     assert len(set(keys)) == 4 and keys[3] == keys[4]
     assert all(len(k) == 32 and all(ch in "0123456789abcdef" for ch in k) for k in keys)
+
+
+def test_safe_cast_and_source_file_tag(spark, root):
+    from tripmart.functions.codes import safe_cast
+    from tripmart.sources.files import with_source_file
+    got = [r[0] for r in spark.createDataFrame([("7",), ("x",), (None,)], "s string").select(safe_cast("s", "int")).collect()]
+    assert got == [7, None, None]
+    tagged = with_source_file(spark.read.parquet(f"{root}/fhvhv_trips.parquet"), "loaded_from")
+    names = {r[0] for r in tagged.select("loaded_from").distinct().collect()}
+    assert names == {"fhvhv_trips.parquet"}
