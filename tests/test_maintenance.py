@@ -111,3 +111,27 @@ def test_high_water_mark_skips_emptied_partitions(spark):
     stored = spark.read.parquet(path)
     assert stored.count() == 2
     assert high_water_mark(stored, "ts", "m") == t(2020, 1, 9)
+
+
+def _files_by_partition(path: str) -> dict[str, set[str]]:
+    import os
+    local = path.replace("file:", "")
+    out = {}
+    for part in sorted(os.listdir(local)):
+        if "=" in part:
+            out[part] = {f for f in os.listdir(os.path.join(local, part)) if f.endswith(".parquet")}
+    return out
+
+
+def test_window_replace_rewrites_only_touched_months(spark, root):
+    payments = interval.load_payment_seed(spark, root)
+    landed = interval.read_monthly_files(spark, root, ("green",), dt.date(2019, 1, 1), dt.date(2019, 7, 1))
+    path = new_folder(spark, "staged_test")
+    interval.stage_window(spark, landed, payments, path, dt.datetime(2019, 1, 1), dt.datetime(2019, 7, 1))
+    before = _files_by_partition(path)
+    interval.stage_window(spark, landed, payments, path, dt.datetime(2019, 3, 5), dt.datetime(2019, 3, 20))
+    after = _files_by_partition(path)
+    march = "pickup_month=2019-03-01"
+    assert set(before) == set(after) and march in before
+    assert all(before[p] == after[p] for p in before if p != march)
+    assert before[march] != after[march]
