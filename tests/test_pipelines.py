@@ -48,3 +48,21 @@ def test_rerun_of_landing_appends_again_but_backfill_does_not(spark, root):
 def test_multi_scan_reads_paths_as_one_table(spark, root):
     both = parquet_multi_scan(spark, table_path(root, "green_trips"), table_path(root, "green_trips"))
     assert both.count() == 2 * spark.read.parquet(table_path(root, "green_trips")).count()
+
+
+def test_day_partitions_hold_the_same_rows_as_month_partitions(spark, root):
+    start, end = dt.datetime(2019, 2, 1), dt.datetime(2019, 4, 1)
+    payments = interval.load_payment_seed(spark, root)
+    landed = interval.read_monthly_files(spark, root, ("green",), start.date(), end.date())
+    out = {}
+    for unit in ("month", "day"):
+        path = new_folder(spark, "staged")
+        interval.stage_window(spark, landed, payments, path, start, end, unit=unit)
+        # An empty batch for one day clears exactly that day, whatever the partition unit.
+        staged = interval.stage_window(spark, landed.limit(0), payments, path, dt.datetime(2019, 3, 10),
+                                       dt.datetime(2019, 3, 11), unit=unit)
+        report = interval.report_window(spark, staged, new_folder(spark, "report"), start.date(), end.date(), unit=unit)
+        out[unit] = (_sorted(staged.drop(interval.STAGED_PARTITIONS[unit])),
+                     _sorted(report.drop(interval.REPORT_PARTITIONS[unit])))
+    assert out["month"] == out["day"]
+    assert not any(r[1].date() == dt.date(2019, 3, 10) for r in out["day"][0])

@@ -30,7 +30,7 @@ from tripmart.operators.dedup import keep_first
 from tripmart.operators.incremental import in_window
 from tripmart.operators.joins import bounded_broadcast
 from tripmart.operators.quality import Check, raise_on_failure, run_checks
-from tripmart.sinks.tables import PartitionedTable
+from tripmart.sinks.tables import PartitionedTable, days_between
 from tripmart.sources.tables import read_table
 from tripmart.workspace import new_folder
 
@@ -46,6 +46,13 @@ STAGED_COLUMNS = [f.name for f in schemas.STAGED_TRIPS.fields]
 SOURCE_FILE = "source_file"
 PICKUP_MONTH = "pickup_month"
 REPORT_MONTH = "report_month"
+PICKUP_DAY = "pickup_day"
+REPORT_DAY = "report_day"
+
+# Partition units of the staged and report tables: month keeps few partitions on small
+# data; day keeps a one-day window replace to one day's files on large data.
+STAGED_PARTITIONS = {"month": PICKUP_MONTH, "day": PICKUP_DAY}
+REPORT_PARTITIONS = {"month": REPORT_MONTH, "day": REPORT_DAY}
 
 
 def months_overlapping(start: dt.date, end: dt.date) -> list[dt.date]:
@@ -193,11 +200,13 @@ def daily_trips_report(staged: DataFrame, start: dt.date, end: dt.date) -> DataF
     lookup's own ``'unknown'``.  Sums and means are exact, rounded to cents.
     """
     rows = staged.where(in_window("pickup_datetime", _ts(start), _ts(end)))
+    # A stored staged table is partitioned by pickup month or day: the matching
+    # partition predicate lets the scan skip every partition outside the window.
     if PICKUP_MONTH in staged.columns:
-        # The stored table is partitioned by pickup month: the matching month
-        # predicate lets the scan skip every month outside the window.
         first = dt.date(start.year, start.month, 1)
         rows = rows.where((F.col(PICKUP_MONTH) >= F.lit(first)) & (F.col(PICKUP_MONTH) < F.lit(end)))
+    elif PICKUP_DAY in staged.columns:
+        rows = rows.where((F.col(PICKUP_DAY) >= F.lit(start)) & (F.col(PICKUP_DAY) < F.lit(end)))
     grouped = rows.groupBy(
         F.to_date("pickup_datetime").alias("pickup_date"),
         F.col("taxi_type"),
@@ -241,8 +250,19 @@ def months_of_window(start, end) -> list[dt.date]:
     return months_overlapping(s, e)
 
 
+def units_of_window(start, end, unit: str = "month") -> list[dt.date]:
+    """Partition values (first days of months, or days) touched by ``[start, end)``."""
+    if unit == "month":
+        return months_of_window(start, end)
+    return days_between(start, end)
+
+
+def unit_start(col: str, unit: str = "month") -> F.Column:
+    return month_start(col) if unit == "month" else F.to_date(col)
+
+
 def replace_window(spark: SparkSession, path: str, partition_col: str, time_col: str,
-                   batch: DataFrame, start, end, partition_expr) -> None:
+                   batch: DataFrame, start, end, partition_expr, unit: str = "month") -> None:
     """Delete the table's rows with ``time_col`` in ``[start, end)``, then insert ``batch``.
 
     Only the month partitions the window touches are rewritten; rows
@@ -254,7 +274,7 @@ def replace_window(spark: SparkSession, path: str, partition_col: str, time_col:
     if not table.exists():
         table.create(batch)
         return
-    affected = months_of_window(start, end)
+    affected = units_of_window(start, end, unit)
     current = table.read()
     inside = in_window(time_col, _ts(start) if time_col != "pickup_date" else F.lit(start),
                        _ts(end) if time_col != "pickup_date" else F.lit(end))
@@ -281,11 +301,14 @@ def report_checks() -> list[Check]:
 
 
 def stage_window(spark: SparkSession, landed: DataFrame, payments: DataFrame, staged_path: str,
-                 start, end, check: bool = True) -> DataFrame:
-    """Replace the staged table's ``[start, end)`` window and run its declared checks."""
+                 start, end, check: bool = True, unit: str = "month") -> DataFrame:
+    """Replace the staged table's ``[start, end)`` window and run its declared checks.
+
+    The table is partitioned by pickup ``unit`` ("month" or "day").
+    """
     staged = clean_trips(landed, payments, start, end)
-    replace_window(spark, staged_path, PICKUP_MONTH, "pickup_datetime", staged, start, end,
-                   month_start("pickup_datetime"))
+    replace_window(spark, staged_path, STAGED_PARTITIONS[unit], "pickup_datetime", staged, start, end,
+                   unit_start("pickup_datetime", unit), unit)
     stored = spark.read.parquet(staged_path)
     if check:
         raise_on_failure(run_checks(spark, {"staged_trips": stored}, STAGED_CHECKS))
@@ -293,11 +316,14 @@ def stage_window(spark: SparkSession, landed: DataFrame, payments: DataFrame, st
 
 
 def report_window(spark: SparkSession, staged: DataFrame, report_path: str, start, end,
-                  check: bool = True) -> DataFrame:
-    """Replace the daily report's ``[start, end)`` window and run its declared checks."""
+                  check: bool = True, unit: str = "month") -> DataFrame:
+    """Replace the daily report's ``[start, end)`` window and run its declared checks.
+
+    The report is partitioned by ``unit`` ("month" or "day") of its pickup date.
+    """
     report = daily_trips_report(staged, start, end)
-    replace_window(spark, report_path, REPORT_MONTH, "pickup_date", report, start, end,
-                   F.trunc("pickup_date", "month"))
+    replace_window(spark, report_path, REPORT_PARTITIONS[unit], "pickup_date", report, start, end,
+                   unit_start("pickup_date", unit), unit)
     stored = spark.read.parquet(report_path)
     if check:
         raise_on_failure(run_checks(spark, {"trips_report": stored}, report_checks()))
