@@ -9,7 +9,7 @@ anti-joined aggregate.  The report has one row per check.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,7 +52,6 @@ class Check:
     parent_key: str | None = None
     threshold: int = 0
     label: str | None = None
-    extra: dict = field(default_factory=dict)
 
     @property
     def column_name(self) -> str:
