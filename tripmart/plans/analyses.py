@@ -135,6 +135,16 @@ def fhvhv_license_trips(fhvhv: DataFrame, licence: str = "HV0107") -> DataFrame:
         "PULocationID", "DOLocationID")
 
 
+def monthly_base_trips(fhv_staged: DataFrame) -> DataFrame:
+    """Staged for-hire trips per dispatching base (text as landed) and pickup month.
+
+    Bases are skewed; the count aggregates partially on the map side, so a
+    base holding a third of the trips still moves one row per map task.
+    """
+    return fhv_staged.groupBy("dispatch_num", month_start("pickup_datetime").alias("month")).agg(
+        F.count(F.lit(1)).alias("trips"))
+
+
 def source_freshness(sources: dict[str, tuple[DataFrame, str]], now: dt.datetime,
                      warn_hours: float = 24, error_hours: float = 48) -> DataFrame:
     """Age of the newest loaded-at value per source: pass, warn or error."""
@@ -279,6 +289,12 @@ def fhvhv_license_trips_job(spark: SparkSession, root: str) -> DataFrame:
     return fhvhv_license_trips(read_table(spark, root, "fhvhv_trips"))
 
 
+@job
+def monthly_fhv_base_trips_job(spark: SparkSession, root: str) -> DataFrame:
+    """Staged for-hire trips per dispatching base and pickup month."""
+    return monthly_base_trips(star.stg_fhv(read_table(spark, root, "fhv_trips")))
+
+
 # Reference time of the registered freshness run.
 FRESHNESS_NOW = dt.datetime(2021, 1, 2)
 

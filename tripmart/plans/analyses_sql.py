@@ -135,3 +135,9 @@ SELECT service_type, CAST(date_trunc('month', pickup_datetime) AS DATE) AS month
        count(DISTINCT PULocationID) AS distinct_zones
 FROM ({_ALIGNED}) GROUP BY 1, 2
 """
+
+MONTHLY_FHV_BASE_TRIPS_SQL = """
+SELECT dispatching_base_num AS dispatch_num, CAST(date_trunc('month', pickup_datetime) AS DATE) AS month,
+       count(*) AS trips
+FROM fhv_trips WHERE dispatching_base_num IS NOT NULL GROUP BY 1, 2
+"""
