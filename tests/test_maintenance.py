@@ -135,3 +135,16 @@ def test_window_replace_rewrites_only_touched_months(spark, root):
     assert set(before) == set(after) and march in before
     assert all(before[p] == after[p] for p in before if p != march)
     assert before[march] != after[march]
+
+
+def test_first_load_without_rows_leaves_a_readable_table(spark):
+    from tripmart.functions.time import month_start
+    from tripmart.plans.maintenance import merge_new_rows
+    path = new_folder(spark, "merge_empty_first")
+    empty = spark.createDataFrame([], "hour timestamp_ntz, zone int, amount double")
+    merge_new_rows(spark, path, "m", empty, ["hour", "zone"], month_start("hour"))
+    assert spark.read.parquet(path).count() == 0
+    rows = spark.createDataFrame([(dt.datetime(2020, 1, 1, 5), 1, 2.5)], "hour timestamp_ntz, zone int, amount double")
+    merge_new_rows(spark, path, "m", rows, ["hour", "zone"], month_start("hour"))
+    merge_new_rows(spark, path, "m", rows, ["hour", "zone"], month_start("hour"))
+    assert _sorted(spark.read.parquet(path).select("hour", "zone", "amount")) == [(dt.datetime(2020, 1, 1, 5), 1, 2.5)]
