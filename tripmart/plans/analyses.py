@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.codes import base_id
-from tripmart.functions.time import duration_seconds, month_start
+from tripmart.functions.time import duration_seconds, hour_start, month_start
 from tripmart.operators.joins import lookup_join
 from tripmart.plans import star
 from tripmart.session import job
@@ -135,6 +135,17 @@ def fhvhv_license_trips(fhvhv: DataFrame, licence: str = "HV0107") -> DataFrame:
         "PULocationID", "DOLocationID")
 
 
+def hourly_license_trips(fhvhv: DataFrame) -> DataFrame:
+    """High-volume trips per licence and pickup hour (the hour zone-less, as recorded).
+
+    One licence carries most of the trips; the count aggregates partially in
+    each map task, so the hot licence ships one row per hour per task rather
+    than one per trip. Rows without a licence or pickup time form their own group.
+    """
+    return fhvhv.groupBy("hvfhs_license_num", hour_start("pickup_datetime").alias("hour")).agg(
+        F.count(F.lit(1)).alias("trips"))
+
+
 def monthly_base_trips(fhv_staged: DataFrame) -> DataFrame:
     """Staged for-hire trips per dispatching base (text as landed) and pickup month.
 
@@ -289,6 +300,12 @@ def fhvhv_license_trips_job(spark: SparkSession, root: str) -> DataFrame:
     return fhvhv_license_trips(read_table(spark, root, "fhvhv_trips"))
 
 
+@job
+def fhvhv_hourly_license_trips_job(spark: SparkSession, root: str) -> DataFrame:
+    """High-volume trips per licence and pickup hour."""
+    return hourly_license_trips(read_table(spark, root, "fhvhv_trips"))
+
+
 @job
 def monthly_fhv_base_trips_job(spark: SparkSession, root: str) -> DataFrame:
     """Staged for-hire trips per dispatching base and pickup month."""

@@ -116,6 +116,11 @@ SELECT CAST(pickup_datetime AS DATE) AS pickup_date, CAST(dropoff_datetime AS DA
        PULocationID, DOLocationID FROM fhvhv_trips WHERE hvfhs_license_num = 'HV0107'
 """
 
+FHVHV_HOURLY_LICENSE_TRIPS_SQL = """
+SELECT hvfhs_license_num, date_trunc('hour', pickup_datetime) AS hour, count(*) AS trips
+FROM fhvhv_trips GROUP BY 1, 2
+"""
+
 SOURCE_FRESHNESS_SQL = """
 WITH m AS (SELECT 'green_trips' AS source, max(lpep_pickup_datetime) AS max_loaded_at FROM green_trips
            UNION ALL SELECT 'yellow_trips', max(tpep_pickup_datetime) FROM yellow_trips),
