@@ -113,6 +113,25 @@ def test_high_water_mark_skips_emptied_partitions(spark):
     assert high_water_mark(stored, "ts", "m") == t(2020, 1, 9)
 
 
+def test_listed_partition_values_equal_distinct_values(spark):
+    """Values read from folder names match a scan, in the column's own order."""
+    from tripmart.sinks.tables import listed_partition_values
+    rows = [(1, 9, "a:b"), (2, 10, "a:b"), (3, 10, "c=d/e"), (4, None, None), (5, 100, "plain")]
+    df = spark.createDataFrame(rows, "x int, k int, s string")
+    listed = {}
+    for col in ("k", "s"):
+        path = new_folder(spark, f"listed_{col}")
+        df.write.partitionBy(col).parquet(path)
+        stored = spark.read.parquet(path)
+        scanned = [r[0] for r in stored.select(col).distinct().where(F.col(col).isNotNull())
+                   .orderBy(F.col(col).desc()).collect()]
+        listed[col] = listed_partition_values(stored, col)
+        assert listed[col] == scanned
+        assert listed_partition_values(stored, col, descending=False) == scanned[::-1]
+    assert listed["k"] == [100, 10, 9]
+    assert listed["s"] == ["plain", "c=d/e", "a:b"]
+
+
 def _files_by_partition(path: str) -> dict[str, set[str]]:
     import os
     local = path.replace("file:", "")

@@ -20,7 +20,7 @@ from tripmart.operators.incremental import (append_new_columns, high_water_filte
                                             truncate_insert, validate_batch_keys)
 from tripmart.plans import star
 from tripmart.plans.interval import PICKUP_MONTH, SOURCE_FILE
-from tripmart.sinks.tables import PartitionedTable
+from tripmart.sinks.tables import PartitionedTable, listed_partition_values
 
 FACT_COLUMNS = [f.name for f in schemas.FACT_TRIPS.fields]
 
@@ -66,11 +66,9 @@ def high_water_mark(target: DataFrame, col: str, partition_col: str):
     """Maximum of ``col`` in a table partitioned by a monotone function of it (e.g. its month).
 
     Only the newest non-empty partition is scanned, not the whole history;
-    the distinct partition values come from the file listing and footers.
+    the partition values come from the file listing, so no other file is opened.
     """
-    months = sorted((r[0] for r in target.select(partition_col).distinct().collect() if r[0] is not None),
-                    reverse=True)
-    for month in months:
+    for month in listed_partition_values(target, partition_col):
         mark = target.where(F.col(partition_col) == F.lit(month)).agg(F.max(col)).first()[0]
         if mark is not None:
             return mark
