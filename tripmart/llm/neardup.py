@@ -2,9 +2,10 @@
 
 Equal texts are merged first.  The rest meet in buckets, one for every band of
 their signatures.  In each bucket one document, the pivot, is compared with
-the others; documents found similar become one class, and buckets that still
-hold several classes get new pivots.  The search ends when a whole round
-of new pivots joins nothing.  A round compares each member of a bucket once,
+the others, and documents found similar become one class.  Further rounds use
+narrower buckets, made of two bands each, and three fresh pivots in every
+bucket that still holds several classes.  The search ends when a whole round
+joins nothing.  A round compares each member of a bucket with its pivots only,
 so a group of thousands of copies costs no more than its size.
 """
 
@@ -24,6 +25,7 @@ from tripmart.llm.words import mix, shingle_hashes, text_slices, weighted_shingl
 
 REGISTERS = 100
 BAND_ROWS = 4
+PIVOTS = 3
 
 
 def _row_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -79,13 +81,13 @@ def jaccard(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def _similar(least: float):
-    """Keep the label pairs whose documents share at least ``least`` of their shingles."""
+    """Keep the pairs whose documents, with shingles in the last two columns, share at least ``least`` of them."""
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = [jaccard(np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32)) >= least
-                    for a, b in zip(batch.column(2), batch.column(3), strict=True)]
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+                    for a, b in zip(batch.column(4), batch.column(5), strict=True)]
+            yield batch.select([0, 1, 2, 3]).filter(pa.array(keep, pa.bool_()))
 
     return similar
 
@@ -109,34 +111,40 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
                     .select("digest", "first.id", "first.buckets"), "near-texts")
 
     met = firsts.select("id", F.explode("buckets").alias("bucket"))
-    sizes = met.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    met = stored(met.join(sizes, "bucket"), "near-buckets")
-    labels = stored(met.select("id").distinct().withColumn("label", F.col("id")), "near-labels")
+    shared = met.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    labels = stored(met.join(shared, "bucket").select("id").distinct().withColumn("label", F.col("id")), "near-labels")
+    signed_again = stored(firsts.select("id", "buckets").join(labels.select("id"), "id"), "near-buckets")
     sets = stored(texts.join(labels.select("id"), "id").mapInArrow(_pack(words_in_shingle), f"id {kind}, shingles binary"), "near-shingles")
 
-    turn = 0
+    # Equal labels mean linked documents, so a pair with equal labels needs no comparison.
+    turn, found = 0, labels.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     while True:
-        placed = met.join(labels, "id")
-        order = F.xxhash64(F.lit(turn), *(["bucket"] if turn else []), "id")
-        pivots = (placed.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "id", "label")).alias("pivot"),
-                                               F.min("label").alias("low"), F.max("label").alias("high")).where("low < high"))
-        pairs = (placed.join(pivots.select("bucket", "pivot"), "bucket").where("label <> pivot.label")
+        bands = F.expr(f"transform(buckets, (x, i) -> xxhash64(x, buckets[(i + {turn}) % size(buckets)]))")
+        placed = signed_again.join(labels, "id").select("id", "label", F.explode(bands).alias("bucket"))
+        draws = [F.min(F.struct(F.xxhash64(F.lit(turn), F.lit(k), *(["bucket"] if turn else []), "id"), "id", "label"))
+                 for k in range(PIVOTS if turn else 1)]
+        pivots = (placed.groupBy("bucket").agg(F.array(*draws).alias("pivots"), F.min("label").alias("low"), F.max("label").alias("high"))
+                  .where("low < high").select("bucket", "pivots"))
+        pairs = (placed.join(pivots, "bucket")
+                 .select("id", "label", F.explode(F.expr("filter(pivots, p -> p.label <> label)")).alias("pivot"))
                  .select(F.col("pivot.label").alias("a"), F.col("label").alias("b"), F.col("pivot.id").alias("left"), F.col("id").alias("right"))
                  .distinct())
         compared = (pairs.join(sets.select(F.col("id").alias("left"), F.col("shingles").alias("one")), "left")
                     .join(sets.select(F.col("id").alias("right"), F.col("shingles").alias("other")), "right")
-                    .select("a", "b", "one", "other"))
-        links = stored(compared.mapInArrow(_similar(similarity), f"a {kind}, b {kind}").distinct(), "near-links")
+                    .select("a", "b", "left", "right", "one", "other"))
+        links = stored(compared.mapInArrow(_similar(similarity), f"a {kind}, b {kind}, left {kind}, right {kind}"), "near-links")
         if links.isEmpty():
             break
-        roots = component_roots(links)
-        labels = stored(labels.join(roots, F.col("label") == F.col("node"), "left")
-                        .select("id", F.coalesce("root", "label").alias("label")), "near-labels")
-        if not turn:  # in a bucket of two, the one pair has been compared
-            met = met.where("size > 2")
+        found = found.unionByName(links.select(F.col("left").alias("a"), F.col("right").alias("b")))
+        both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select(F.col("a").alias("b"), F.least("a", "low").alias("low"))
+        closer = both.join(lowest, "b").groupBy("a").agg(F.min("low").alias("low"))
+        labels = stored(labels.join(closer, F.col("label") == F.col("a"), "left")
+                        .select("id", F.coalesce("low", "label").alias("label")), "near-labels")
         turn += 1
 
-    classes = firsts.select("digest", "id").join(labels, "id", "left").select("digest", F.coalesce("label", "id").alias("label"))
+    classes = (firsts.select("digest", "id").join(component_roots(found), F.col("id") == F.col("node"), "left")
+               .select("digest", F.coalesce("root", "id").alias("label")))
     named = signed.select("id", "digest").join(classes, "digest", "left")
     linked = named.where("label is not null").groupBy("id").agg(F.min("label").alias("low"), F.max("label").alias("high"))
     several = component_roots(linked.where("low < high").select(F.col("low").alias("a"), F.col("high").alias("b")))
