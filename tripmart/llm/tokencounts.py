@@ -50,7 +50,7 @@ class PieceCounter:
         self._words = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
         self._fits: dict[tuple[str, str], bool] = {}
         self._memo = RecentMemo(lambda word: self.prefix_counts(word)[-1])
-        self._after_space = RecentMemo(lambda word: self.prefix_counts(SPACE + word)[-1])
+        self._after_space = RecentMemo(lambda word: self.prefix_counts(SPACE + word)[-1], 1 << 20)
 
     def _merged(self, text: str) -> list[str]:
         """The pieces of a short text by merging the best pair again and again."""
