@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tripmart.plans import ml
+from tripmart.plans.api import load_confirmation, load_trip_feed
 from tripmart.sources.api import fetch_in_waves, http_fetcher, take_pages
 from tripmart.sources.files import csv_scan_typed
 from tripmart.sources.remote import fetch_files
@@ -36,7 +37,17 @@ def test_waves_stop_at_first_empty_page(spark, scratch):
     got = sorted((r["endpoint"], r["page"]) for r in taken.collect())
     assert got == [("a", 1), ("a", 2), ("b", 1)]
     requested = {(r["endpoint"], r["page"]) for r in responses.select("endpoint", "page").distinct().collect()}
-    assert ("a", 5) not in requested and ("c", 3) not in requested
+    # The second wave asks for pages 3 to 6; none follows it.
+    assert ("a", 7) not in requested and ("b", 3) not in requested and ("c", 3) not in requested
+
+
+def test_a_feed_of_many_waves_is_read_to_its_end(spark):
+    # Made-up recorded responses: 40 pages of one feed and a feed without records.
+    rows = [("long", p, None, 200, '[{"total": 1.0}]' if p <= 40 else "[]") for p in range(1, 42)] + [("none", 1, None, 200, "[]")]
+    recorded = spark.createDataFrame(rows, "endpoint string, page int, fetched_at timestamp, status int, body string")
+    records = load_trip_feed(spark, recorded, wave_size=1)
+    got = {tuple(r) for r in load_confirmation(records, recorded).collect()}
+    assert got == {("long", 40, 40), ("none", 0, 0)}
 
 
 def test_typed_csv_fails_on_reordered_header(spark, scratch):
