@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tripmart.operators.incremental import (BatchRejected, delete_insert, high_w
                                             replace_time_interval, truncate_insert)
 from tripmart.plans import interval
 from tripmart.plans.maintenance import upsert_staged
+from tripmart.sinks.tables import PartitionedTable
 from tripmart.workspace import new_folder
 
 
@@ -167,3 +169,29 @@ def test_first_load_without_rows_leaves_a_readable_table(spark):
     merge_new_rows(spark, path, "m", rows, ["hour", "zone"], month_start("hour"))
     merge_new_rows(spark, path, "m", rows, ["hour", "zone"], month_start("hour"))
     assert _sorted(spark.read.parquet(path).select("hour", "zone", "amount")) == [(dt.datetime(2020, 1, 1, 5), 1, 2.5)]
+
+
+def test_a_stopped_publish_is_finished_by_the_next_update(spark, scratch, monkeypatch):
+    table = PartitionedTable(spark, f"{scratch}/t", "month")
+    first = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id int, month string")
+    write = PartitionedTable.overwrite_files
+
+    def stop_half_way(self, df):
+        write(self, df.where("month = 'c'"))
+        raise KeyboardInterrupt
+
+    later = spark.createDataFrame([(4, "a"), (5, "b"), (6, "c")], "id int, month string")
+    for rows, update in ((first, lambda: table.create(first)), (later, lambda: table.rewrite_partitions(later, ["a", "b", "c"]))):
+        with monkeypatch.context() as patched:
+            patched.setattr(PartitionedTable, "overwrite_files", stop_half_way)
+            with pytest.raises(KeyboardInterrupt):
+                update()
+        again = PartitionedTable(spark, f"{scratch}/t", "month")
+        assert sorted(map(tuple, again.read().select("id", "month").collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_a_folder_without_data_does_not_block_the_first_load(spark, scratch):
+    (Path(scratch) / "t" / "_temporary").mkdir(parents=True)
+    table = PartitionedTable(spark, f"{scratch}/t", "month")
+    table.create(spark.createDataFrame([(1, "a")], "id int, month string"))
+    assert table.read().count() == 1

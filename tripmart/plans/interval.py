@@ -311,7 +311,8 @@ def stage_window(spark: SparkSession, landed: DataFrame, payments: DataFrame, st
                    unit_start("pickup_datetime", unit), unit)
     stored = spark.read.parquet(staged_path)
     if check:
-        raise_on_failure(run_checks(spark, {"staged_trips": stored}, STAGED_CHECKS))
+        written = stored.where(F.col(STAGED_PARTITIONS[unit]).isin(units_of_window(start, end, unit)))
+        raise_on_failure(run_checks(spark, {"staged_trips": written}, STAGED_CHECKS))
     return stored
 
 
@@ -326,7 +327,8 @@ def report_window(spark: SparkSession, staged: DataFrame, report_path: str, star
                    unit_start("pickup_date", unit), unit)
     stored = spark.read.parquet(report_path)
     if check:
-        raise_on_failure(run_checks(spark, {"trips_report": stored}, report_checks()))
+        written = stored.where(F.col(REPORT_PARTITIONS[unit]).isin(units_of_window(start, end, unit)))
+        raise_on_failure(run_checks(spark, {"trips_report": written}, report_checks()))
     return stored
 
 
@@ -379,7 +381,7 @@ def monthly_trip_ingest(spark: SparkSession, root: str, landed_path: str,
 def monthly_trip_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     """Land every yellow and green monthly file as the normalized landed table."""
     landed_path = new_folder(spark, "landed_trips")
-    load_payment_seed(spark, root)
+    load_payment_seed(spark, root).write.parquet(new_folder(spark, "payment_lookup"))
     landed = monthly_trip_ingest(spark, root, landed_path, ("yellow", "green"))
     return landed.select(*LANDED_COLUMNS)
 

@@ -33,7 +33,7 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 def write_fact(spark: SparkSession, fact: DataFrame, path: str) -> None:
     """Store the trip fact partitioned by pickup month."""
     PartitionedTable(spark, path, PICKUP_MONTH).create(
-        fact.withColumn(PICKUP_MONTH, month_start("pickup_datetime")), mode="overwrite")
+        fact.withColumn(PICKUP_MONTH, month_start("pickup_datetime")))
 
 
 def merge_new_rows(spark: SparkSession, path: str, partition_col: str, batch: DataFrame,
