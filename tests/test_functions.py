@@ -78,3 +78,7 @@ def test_safe_cast_and_source_file_tag(spark, root):
     tagged = with_source_file(spark.read.parquet(f"{root}/fhvhv_trips.parquet"), "loaded_from")
     names = {r[0] for r in tagged.select("loaded_from").distinct().collect()}
     assert names == {"fhvhv_trips.parquet"}
+
+
+def test_a_base_number_with_a_trailing_newline_has_no_id(spark):
+    assert spark.createDataFrame([("B02884\n",)], "b string").select(base_id("b")).first()[0] is None

@@ -80,3 +80,10 @@ def test_files_with_conflicting_types_read_as_one_table(spark, scratch):
     assert out.schema == schema
     assert _sorted(out) == sorted([(1, 1.5), (2, 2.0), (2, None), (None, None)], key=repr)
     assert out.where(F.col("VendorID").isNull()).count() == 1
+
+
+def test_union_reads_text_codes_as_numbers(spark):
+    green = spark.createDataFrame([("1.0",), (" 2",), ("?",), (None,)], "payment_type string")
+    yellow = spark.createDataFrame([(3,)], "payment_type long")
+    rows = union_common({"green": green, "yellow": yellow}).collect()
+    assert sorted((r.payment_type for r in rows), key=str) == [1, 2, 3, None, None]

@@ -77,7 +77,7 @@ def base_id(base_num: ColumnOrName) -> Column:
     or a rest that is not all digits, gives NULL.
     """
     rest = F.substring(_col(base_num), 2, 1 << 30)
-    n = F.when(rest.rlike(r"^[0-9]+$"), rest.try_cast(T.LongType()))
+    n = F.when(rest.rlike(r"^[0-9]+\z"), rest.try_cast(T.LongType()))
     prefix = F.when(n % 7 == 0, "s/").when(n % 3 == 0, "a/").otherwise("e/")
     return F.when(n.isNotNull(), F.concat(prefix, F.format_string("%03x", n)))
 

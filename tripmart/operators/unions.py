@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,12 +17,24 @@ def common_columns(left: DataFrame, right: DataFrame) -> list[str]:
 
 
 def union_common(frames: dict[str, DataFrame], label_col: str = "service_type") -> DataFrame:
-    """Union tables on their shared columns, labelling each row with its key."""
+    """Union tables on their shared columns, labelling each row with its key.
+
+    A column that is text in one table and numeric in another becomes the
+    numeric type; text that is no number reads NULL.
+    """
     names = list(frames)
     shared = frames[names[0]].columns
     for name in names[1:]:
         shared = [c for c in shared if c in set(frames[name].columns)]
-    parts = [frames[n].select(*shared, F.lit(n).alias(label_col)) for n in names]
+
+    def column(df: DataFrame, name: str) -> Column:
+        numeric = [f.schema[name].dataType for f in frames.values() if isinstance(f.schema[name].dataType, T.NumericType)]
+        if numeric and isinstance(df.schema[name].dataType, T.StringType):
+            number = F.trim(F.col(name)).try_cast("double")
+            return number.try_cast(numeric[0]).alias(name)
+        return F.col(name)
+
+    parts = [frames[n].select(*[column(frames[n], c) for c in shared], F.lit(n).alias(label_col)) for n in names]
     return reduce(DataFrame.unionByName, parts)
 
 

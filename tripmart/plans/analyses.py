@@ -43,7 +43,7 @@ def short_trip_count(green: DataFrame, start=dt.datetime(2019, 11, 1), end=dt.da
     """Trips picked up at or after ``start``, dropped off before ``end``, of at most ``miles``."""
     cond = ((F.col("lpep_pickup_datetime") >= _ts(start)) & (F.col("lpep_dropoff_datetime") < _ts(end))
             & (F.col("trip_distance") <= miles))
-    return green.agg(F.count_if(cond).alias("trips"))
+    return green.where(cond).agg(F.count(F.lit(1)).alias("trips"))
 
 
 def longest_distance_day(green: DataFrame, cap: float = 100.0) -> DataFrame:
@@ -79,18 +79,19 @@ def largest_tip_dropoff_zone(green: DataFrame, zones: DataFrame, pickup_id: int
 def rows_by_file_range(table: DataFrame, lo: str, hi: str) -> DataFrame:
     """Rows whose source file name lies in ``[lo, hi)`` as binary text."""
     name = F.col("filename")
-    return table.agg(F.count_if((name >= lo) & (name < hi)).cast("bigint").alias("rows"))
+    return table.where((name >= lo) & (name < hi)).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def zero_fare_count(yellow: DataFrame) -> DataFrame:
     """Trips with a fare of exactly zero (negative zero included)."""
-    return yellow.agg(F.count_if(F.col("fare_amount") == 0).alias("trips"))
+    return yellow.where(F.col("fare_amount") == 0).agg(F.count(F.lit(1)).alias("trips"))
 
 
 def trips_on_day(yellow: DataFrame, day=dt.date(2020, 11, 15)) -> DataFrame:
     start = dt.datetime.combine(day, dt.time())
     ts = F.col("tpep_pickup_datetime")
-    return yellow.agg(F.count_if((ts >= _ts(start)) & (ts < _ts(start + dt.timedelta(days=1)))).alias("trips"))
+    on_day = yellow.where((ts >= _ts(start)) & (ts < _ts(start + dt.timedelta(days=1))))
+    return on_day.agg(F.count(F.lit(1)).alias("trips"))
 
 
 def longest_duration_trip(yellow: DataFrame) -> DataFrame:

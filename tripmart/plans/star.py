@@ -221,8 +221,8 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
     return grouped.agg(
         *[F.sum(src).alias(name) for name, src in REVENUE_MEASURES.items()],
         F.count(F.lit(1)).alias("total_monthly_trips"),
-        F.avg("passenger_count").cast("double").alias("avg_monthly_passenger_count"),
-        F.avg("trip_distance").cast("double").alias("avg_monthly_trip_distance"),
+        F.avg(F.col("passenger_count").cast("double")).alias("avg_monthly_passenger_count"),
+        F.avg(F.col("trip_distance").cast("double")).alias("avg_monthly_trip_distance"),
     )
 
 

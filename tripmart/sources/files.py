@@ -4,6 +4,7 @@ monthly files tagged with their file name, and CSV-to-Parquet conversion.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,10 +75,9 @@ def csv_to_parquet(spark: SparkSession, src: str | Sequence[str], dst: str, sche
     """Convert monthly CSV files into typed Parquet partitioned by year and month.
 
     Year and month come from each file's name, not from pickup times.  All
-    files are read in one scan; rows are dealt round-robin over
-    ``files_per_month`` writers, and each writer writes one file per month
-    it holds, so every month with at least that many rows gets exactly
-    ``files_per_month`` files.
+    files are read in one scan; each month's rows are dealt over
+    ``files_per_month`` tasks of its own, one file each, so the number of
+    writers grows with the number of months.
     """
     typed = csv_scan_typed(spark, src, schema)
     ym = F.regexp_extract(F.element_at(F.split("source_path", "/"), -2), _MONTH_IN_NAME, 0)
@@ -85,7 +85,10 @@ def csv_to_parquet(spark: SparkSession, src: str | Sequence[str], dst: str, sche
         F.regexp_extract(F.element_at(F.split("source_path", "/"), -1), _MONTH_IN_NAME, 0))
     out = typed.withColumn("year", F.substring(ym, 1, 4).cast("int")).withColumn(
         "month", F.substring(ym, 6, 2).cast("int")).drop("source_path")
-    out.repartition(files_per_month).write.mode(mode).partitionBy("year", "month").parquet(dst)
+    months = sorted({m[0] for m in map(re.compile(_MONTH_IN_NAME).search, typed.inputFiles()) if m})
+    place = F.coalesce(F.array_position(F.array(*map(F.lit, months)), F.concat_ws("-", "year", F.lpad("month", 2, "0"))), F.lit(0))
+    dealt = place * files_per_month + F.monotonically_increasing_id() % files_per_month
+    out.repartitionById((len(months) + 1) * files_per_month, dealt.cast("int")).write.mode(mode).partitionBy("year", "month").parquet(dst)
     return spark.read.parquet(dst)
 
 
