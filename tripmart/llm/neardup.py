@@ -3,7 +3,7 @@
 Equal texts are merged first.  The rest meet in buckets, one for every band of
 their signatures.  In each bucket one document, the pivot, is compared with
 the others, and documents found similar become one class.  Further rounds use
-narrower buckets, made of two bands each, and three fresh pivots in every
+narrower buckets, made of two bands each, and two fresh pivots in every
 bucket that still holds several classes.  The search ends when a whole round
 joins nothing.  A round compares each member of a bucket with its pivots only,
 so a group of thousands of copies costs no more than its size.
@@ -25,7 +25,7 @@ from tripmart.llm.words import mix, shingle_hashes, text_slices, weighted_shingl
 
 REGISTERS = 100
 BAND_ROWS = 4
-PIVOTS = 3
+PIVOTS = 2
 
 
 def _row_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -121,9 +121,9 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     while True:
         bands = F.expr(f"transform(buckets, (x, i) -> xxhash64(x, buckets[(i + {turn}) % size(buckets)]))")
         placed = signed_again.join(labels, "id").select("id", "label", F.explode(bands).alias("bucket"))
-        draws = [F.min(F.struct(F.xxhash64(F.lit(turn), F.lit(k), *(["bucket"] if turn else []), "id"), "id", "label"))
+        draws = [F.min(F.struct(F.xxhash64(F.lit(turn), F.lit(k), *(["bucket"] if turn else []), "id"), F.struct("id", "label").alias("pivot")))
                  for k in range(PIVOTS if turn else 1)]
-        pivots = (placed.groupBy("bucket").agg(F.array(*draws).alias("pivots"), F.min("label").alias("low"), F.max("label").alias("high"))
+        pivots = (placed.groupBy("bucket").agg(F.array_distinct(F.array(*[d["pivot"] for d in draws])).alias("pivots"), F.min("label").alias("low"), F.max("label").alias("high"))
                   .where("low < high").select("bucket", "pivots"))
         pairs = (placed.join(pivots, "bucket")
                  .select("id", "label", F.explode(F.expr("filter(pivots, p -> p.label <> label)")).alias("pivot"))
