@@ -75,7 +75,7 @@ class WordBpe:
         self._words = re.compile(_with_ranges(split["pattern"]["Regex"]))
         self._letters = byte_letters()
         self._known_words = RecentMemo(self._encode_word, 1 << 18)
-        self._known_chunks = RecentMemo(self._encode_chunk)
+        self._known_chunks = RecentMemo(self._encode_chunk, 1 << 18)
 
     def _merge(self, symbols: list[str]) -> list[str]:
         """Merge the pair of lowest rank, leftmost first, until none is left; changes and returns ``symbols``."""
