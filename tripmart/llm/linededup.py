@@ -40,20 +40,25 @@ def _places(keys: set[bytes], bits: int) -> np.ndarray:
     return (halves % np.uint64(bits)).astype(np.int64)
 
 
+def _bytes_and_masks(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The filter byte of every position, and its bit in that byte."""
+    return places >> 3, (128 >> (places & 7)).astype(np.uint8)
+
+
 def _shared_hashes(docs: DataFrame, text: str, min_chars: int, bits: int) -> np.ndarray:
     """The filter of hashes seen in two documents or more, as packed bits (``bits / 8`` bytes at any input size)."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(bits, bool), np.zeros(bits, bool)
+        once, twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
         for batch in batches:
             for value in batch.column(0):
                 keys = {k for k in line_keys(value.as_py(), min_chars) if k}
                 if keys:
-                    places = _places(keys, bits)
-                    again = places[once[places].all(axis=1)]
-                    twice[again] = True
-                    once[places] = True
-        once, twice = np.packbits(once).reshape(-1, _BLOCK_BITS // 8), np.packbits(twice).reshape(-1, _BLOCK_BITS // 8)
+                    at, masks = _bytes_and_masks(_places(keys, bits))
+                    again = (once[at] & masks != 0).all(axis=1)
+                    np.bitwise_or.at(twice, at[again], masks[again])
+                    np.bitwise_or.at(once, at, masks)
+        once, twice = once.reshape(-1, _BLOCK_BITS // 8), twice.reshape(-1, _BLOCK_BITS // 8)
         used = np.flatnonzero(once.any(axis=1))
         for at in range(0, len(used), 256):
             part = used[at:at + 256]
@@ -109,8 +114,8 @@ def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             for row, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 keys = list({k for k in line_keys(value.as_py(), min_chars) if k})
                 if keys and row is not None:
-                    places = _places(keys, filter_bits)
-                    hits = (known[places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1).all(axis=1)
+                    at, masks = _bytes_and_masks(_places(keys, filter_bits))
+                    hits = (known[at] & masks != 0).all(axis=1)
                     hit = [k for k, h in zip(keys, hits, strict=True) if h]
                     ids += [row] * len(hit)
                     found += hit
