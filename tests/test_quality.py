@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tripmart.operators.quality import Check, DataTestFailure, raise_on_failure, run_checks
+from tripmart.plans.api import player_stats_checks
 
 
 def test_planted_faults(spark):
@@ -45,3 +46,10 @@ def test_failing_suite_raises_after_report(spark):
     with pytest.raises(DataTestFailure) as err:
         raise_on_failure(report)
     assert len(err.value.failed) == 1
+
+
+def test_enforced_player_checks_raise_with_the_failed_checks(spark):
+    stats = spark.createDataFrame([("a", 2), (None, 1)], "name string, player_count long")
+    assert player_stats_checks(spark, stats).count() == 5
+    with pytest.raises(DataTestFailure, match="not_null.*name"):
+        player_stats_checks(spark, stats, enforce=True)

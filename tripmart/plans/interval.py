@@ -30,6 +30,7 @@ from tripmart.operators.dedup import keep_first
 from tripmart.operators.incremental import in_window
 from tripmart.operators.joins import bounded_broadcast
 from tripmart.operators.quality import Check, raise_on_failure, run_checks
+from tripmart.sinks.files import store_table
 from tripmart.sinks.tables import PartitionedTable, days_between
 from tripmart.sources.tables import read_table
 from tripmart.workspace import new_folder
@@ -186,6 +187,20 @@ def clean_trips(landed: DataFrame, payments: DataFrame, start, end) -> DataFrame
     return joined.select(*LANDED_COLUMNS, F.col("__pname").alias("payment_type_name"))
 
 
+def rejected_trips(landed: DataFrame, start, end) -> DataFrame:
+    """The landed rows that :func:`clean_trips` filters out for ``[start, end)``, each with all its reasons.
+
+    Rows removed as duplicates are not rejected.
+    """
+    inside = in_window("pickup_datetime", _ts(start), _ts(end))
+    found = [F.when(~F.coalesce(inside, F.lit(False)), "outside_window"),
+             F.when(F.col("dropoff_datetime").isNull(), "no_dropoff")]
+    for c in ("fare_amount", "total_amount", "trip_distance"):
+        found.append(F.when(F.col(c).isNull(), f"no_{c}").when(F.col(c) < 0, f"negative_{c}"))
+    rows = landed.select(*[c for c in LANDED_COLUMNS if c != "extracted_at"], F.array_compact(F.array(*found)).alias("reasons"))
+    return rows.where(F.size("reasons") > 0)
+
+
 REPORT_COLUMNS = [
     "pickup_date", "taxi_type", "payment_type_name", "total_trips", "total_passengers",
     "total_distance_miles", "total_fare_amount", "total_tip_amount", "total_revenue",
@@ -397,6 +412,14 @@ def _pipeline(spark: SparkSession, root: str, start, end, taxi_types=("yellow",
     return landed, payments, staged, daily
 
 
+@job
+def rejected_trips_job(spark: SparkSession, root: str) -> DataFrame:
+    """Landed trips that staging drops as invalid, with their reasons, in a table of their own."""
+    start, end = SERVICE_WINDOW
+    landed = monthly_trip_ingest(spark, root, new_folder(spark, "landed_trips"), ("yellow", "green"), start, end)
+    return store_table(spark, rejected_trips(landed, start, end), "rejected_trips")
+
+
 @job
 def staged_trips_window_job(spark: SparkSession, root: str) -> DataFrame:
     """Clean, deduplicate and label the landed trips of a window, replacing that window in the staged table."""

@@ -51,6 +51,18 @@ FROM green_trips{{where}}
 
 LANDED_TRIPS_SQL = landed_trips_sql()
 
+REJECTED_TRIPS_SQL = f"""
+SELECT * EXCLUDE (extracted_at), list_filter([
+    CASE WHEN pickup_datetime IS NULL OR pickup_datetime < TIMESTAMP '2019-01-01'
+              OR pickup_datetime >= TIMESTAMP '2021-01-01' THEN 'outside_window' END,
+    CASE WHEN dropoff_datetime IS NULL THEN 'no_dropoff' END,
+    CASE WHEN fare_amount IS NULL THEN 'no_fare_amount' WHEN fare_amount < 0 THEN 'negative_fare_amount' END,
+    CASE WHEN total_amount IS NULL THEN 'no_total_amount' WHEN total_amount < 0 THEN 'negative_total_amount' END,
+    CASE WHEN trip_distance IS NULL THEN 'no_trip_distance' WHEN trip_distance < 0 THEN 'negative_trip_distance' END
+  ], lambda x: x IS NOT NULL) AS reasons
+FROM ({LANDED_TRIPS_SQL}) WHERE len(reasons) > 0
+"""
+
 
 def staged_trips_sql(start: str = "2019-01-01", end: str = "2021-01-01", landed: str = LANDED_TRIPS_SQL) -> str:
     """Staged rows for pickups in ``[start, end)`` over the given landed rows."""

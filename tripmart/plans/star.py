@@ -14,7 +14,7 @@ root, run the chain and store what the model declares (views, tables).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -176,16 +176,46 @@ def dim_zones(zones: DataFrame) -> DataFrame:
     )
 
 
-def fact_trips(enriched: DataFrame, zones_dim: DataFrame) -> DataFrame:
-    """The trip fact: enriched trips with both zones and a duration in minutes."""
+def _with_zones_and_duration(trips: DataFrame, zones_dim: DataFrame) -> DataFrame:
     roles = {
         "pickup": ("pickup_location_id", {"borough": "pickup_borough", "zone": "pickup_zone"}),
         "dropoff": ("dropoff_location_id", {"borough": "dropoff_borough", "zone": "dropoff_zone"}),
     }
-    joined = role_playing_join(enriched, zones_dim, "location_id", roles)
-    joined = joined.withColumn("trip_duration_minutes",
-                               duration_minutes("pickup_datetime", "dropoff_datetime"))
-    return joined.select(*[f.name for f in schemas.FACT_TRIPS.fields])
+    joined = role_playing_join(trips, zones_dim, "location_id", roles)
+    return joined.withColumn("trip_duration_minutes", duration_minutes("pickup_datetime", "dropoff_datetime"))
+
+
+def fact_trips(enriched: DataFrame, zones_dim: DataFrame) -> DataFrame:
+    """The trip fact: enriched trips with both zones and a duration in minutes."""
+    return _with_zones_and_duration(enriched, zones_dim).select(*[f.name for f in schemas.FACT_TRIPS.fields])
+
+
+FHV_FACT_COLUMNS = [
+    "dispatch_num", "base_num", "sr_flag", "pickup_location_id", "pickup_borough", "pickup_zone",
+    "dropoff_location_id", "dropoff_borough", "dropoff_zone", "pickup_datetime", "dropoff_datetime",
+    "trip_duration_minutes",
+]
+
+
+def fact_fhv_trips(staged: DataFrame, zones_dim: DataFrame) -> DataFrame:
+    """The for-hire trip fact: one row per staged trip, with both zones (null where unknown) and a duration."""
+    return _with_zones_and_duration(staged, zones_dim).select(*FHV_FACT_COLUMNS)
+
+
+def quarterly_revenue_growth(fact: DataFrame) -> DataFrame:
+    """Revenue per service and calendar quarter, beside that of the same quarter one year earlier.
+
+    The earlier quarter is looked up by its month number, so a missing year
+    gives null and never an older one.
+    """
+    quarterly = (fact.where(F.col("pickup_datetime").isNotNull())
+                 .groupBy("service_type", F.trunc(F.to_date("pickup_datetime"), "quarter").alias("quarter"))
+                 .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")))
+    month = F.year("quarter") * 12 + F.month("quarter")
+    year_before = Window.partitionBy("service_type").orderBy(month).rangeBetween(-12, -12)
+    grown = quarterly.withColumn("prior_revenue", F.max("revenue").over(year_before))
+    change = (F.col("revenue") - F.col("prior_revenue")).cast("double")
+    return grown.withColumn("growth_pct", F.try_divide(change * 100, F.col("prior_revenue").cast("double")))
 
 
 def dim_vendors(fact: DataFrame) -> DataFrame:
@@ -304,6 +334,19 @@ def fct_trips_job(spark: SparkSession, root: str) -> DataFrame:
     return store_table(spark, build_fact(spark, root), "fct_trips")
 
 
+@job
+def fct_fhv_trips_job(spark: SparkSession, root: str) -> DataFrame:
+    """The for-hire trip fact (staged trips with zones and duration), stored as a table."""
+    fact = fact_fhv_trips(stg_fhv(read_table(spark, root, "fhv_trips")), dim_zones(read_table(spark, root, "taxi_zones")))
+    return store_table(spark, fact, "fct_fhv_trips")
+
+
+@job
+def quarterly_revenue_growth_job(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly revenue of each service against the same quarter one year earlier."""
+    return quarterly_revenue_growth(build_fact(spark, root))
+
+
 @job
 def dim_vendors_job(spark: SparkSession, root: str) -> DataFrame:
     """Vendors present in the trip fact with their names, stored as a table."""

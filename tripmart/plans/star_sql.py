@@ -118,6 +118,23 @@ FROM e LEFT JOIN z pz ON e.pickup_location_id = pz.location_id
        LEFT JOIN z dz ON e.dropoff_location_id = dz.location_id
 """
 
+FCT_FHV_TRIPS_SQL = f"""
+WITH s AS ({STG_FHV_TRIPDATA_SQL}), z AS ({DIM_ZONES_SQL})
+SELECT dispatch_num, base_num, sr_flag, pickup_location_id, pz.borough AS pickup_borough, pz.zone AS pickup_zone,
+       dropoff_location_id, dz.borough AS dropoff_borough, dz.zone AS dropoff_zone, pickup_datetime, dropoff_datetime,
+       date_diff('minute', pickup_datetime, dropoff_datetime) AS trip_duration_minutes
+FROM s LEFT JOIN z pz ON pickup_location_id = pz.location_id LEFT JOIN z dz ON dropoff_location_id = dz.location_id
+"""
+
+QUARTERLY_REVENUE_GROWTH_SQL = f"""
+WITH q AS (SELECT service_type, CAST(date_trunc('quarter', pickup_datetime) AS DATE) AS quarter, count(*) AS trips,
+                  sum(total_amount) AS revenue
+           FROM ({FCT_TRIPS_SQL}) WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2)
+SELECT q.*, p.revenue AS prior_revenue,
+       CASE WHEN p.revenue <> 0 THEN 100 * CAST(q.revenue - p.revenue AS DOUBLE) / CAST(p.revenue AS DOUBLE) END AS growth_pct
+FROM q LEFT JOIN q p ON p.service_type = q.service_type AND p.quarter + INTERVAL 1 YEAR = q.quarter
+"""
+
 DIM_VENDORS_SQL = f"""
 SELECT DISTINCT vendor_id,
        CASE vendor_id WHEN 1 THEN 'Creative Mobile Technologies' WHEN 2 THEN 'VeriFone Inc.'
