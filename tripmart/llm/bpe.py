@@ -74,8 +74,8 @@ class WordBpe:
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self._words = re.compile(_with_ranges(split["pattern"]["Regex"]))
         self._letters = byte_letters()
-        self._known_words = RecentMemo(self._encode_word, 1 << 18)
-        self._known_chunks = RecentMemo(self._encode_chunk, 1 << 18)
+        self._known_words = RecentMemo(self._encode_word, 1 << 17)
+        self._known_chunks = RecentMemo(self._encode_chunk, 1 << 16)
 
     def _merge(self, symbols: list[str]) -> list[str]:
         """Merge the pair of lowest rank, leftmost first, until none is left; changes and returns ``symbols``."""
@@ -207,5 +207,6 @@ def encode_documents(docs: DataFrame, spec: str, text: str = "text") -> DataFram
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns, pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64()),
                      pa.array(map(bpe.decode, ids), pa.string())], [*names, "ids", "n_tokens", "decoded"])
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(add, extended(docs, ids="binary", n_tokens="long", decoded="string"))
