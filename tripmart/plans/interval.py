@@ -32,6 +32,7 @@ from tripmart.operators.joins import bounded_broadcast
 from tripmart.operators.quality import Check, raise_on_failure, run_checks
 from tripmart.sinks.files import store_table
 from tripmart.sinks.tables import PartitionedTable, days_between
+from tripmart.sources.files import csv_scan_raw
 from tripmart.sources.tables import read_table
 from tripmart.workspace import new_folder
 
@@ -374,6 +375,24 @@ def load_payment_seed(spark: SparkSession, root: str) -> DataFrame:
         F.col("payment_type_id").cast("bigint"), F.col("payment_type_name").cast("string"))
 
 
+def load_payment_file(spark: SparkSession, file: str, path: str) -> DataFrame:
+    """Load the payment lookup from a CSV file with a header into the table at ``path``, replacing it.
+
+    Names stay exactly as in the file; an id that is not a whole number is
+    NULL.  The declared checks run on the new rows first: if one fails, the
+    run ends in an error that names it and the old table stays.
+    """
+    number = F.col("payment_type_id").rlike(r"^[+-]?\d+\z")
+    typed = csv_scan_raw(spark, file, multi_line=True).select(
+        F.when(number, F.col("payment_type_id")).try_cast("bigint").alias("payment_type_id"), "payment_type_name")
+    rows = store_table(spark, typed, "payment_lookup")
+    checks = [Check("payment_lookup", "not_null", ("payment_type_id",)), Check("payment_lookup", "unique", ("payment_type_id",)),
+              Check("payment_lookup", "not_null", ("payment_type_name",))]
+    raise_on_failure(run_checks(spark, {"payment_lookup": rows}, checks))
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def monthly_trip_ingest(spark: SparkSession, root: str, landed_path: str,
                         taxi_types: Sequence[str] = ("yellow",), start=None, end=None,
                         extracted_at=DEFAULT_EXTRACTED_AT) -> DataFrame:

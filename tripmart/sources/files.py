@@ -20,9 +20,14 @@ TRIP_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _MONTH_IN_NAME = r"(\d{4})-(\d{2})"
 
 
-def csv_scan_raw(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """CSV with a header; every column is a string.  ``.gz`` files are decompressed."""
-    return spark.read.option("header", "true").csv(path)
+def csv_scan_raw(spark: SparkSession, path: str | Sequence[str], multi_line: bool = False) -> DataFrame:
+    """CSV with a header; every column is a string, blanks kept.  ``.gz`` files are decompressed.
+
+    ``multi_line`` accepts line breaks inside quotes; each file is then read
+    by one task, so it suits small files.
+    """
+    return (spark.read.option("header", "true").option("multiLine", multi_line).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def csv_scan_typed(spark: SparkSession, path: str | Sequence[str], schema: T.StructType,
