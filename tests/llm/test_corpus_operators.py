@@ -151,6 +151,18 @@ def test_near_duplicates_match_a_brute_force_search(docs, no_docs):
     assert neardup.near_duplicate_classes(no_docs).count() == 0
 
 
+def test_copies_that_only_resemble_their_original_form_one_class(spark):
+    # Made-up texts: each copy changes other words, so two copies have less than 0.8 in common.
+    rng = random.Random(5)
+    original = made_up_text(rng, 200).split()
+    rows = [(0, " ".join(original))]
+    for i in range(1, 601):
+        changed = {*rng.sample(range(200), 4)}
+        rows.append((i, " ".join(f"changed{i}" if k in changed else word for k, word in enumerate(original))))
+    got = neardup.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert len(got) == len(rows) and {r.class_id for r in got} == {0}
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(2)
     shared, own = rng.integers(1, 1 << 63, 300, dtype=np.uint64), rng.integers(1, 1 << 63, 100, dtype=np.uint64)

@@ -4,9 +4,11 @@ Equal texts are merged first.  The rest meet in buckets, one for every band of
 their signatures.  In each bucket one document, the pivot, is compared with
 the others, and documents found similar become one class.  Further rounds use
 narrower buckets, made of two bands each, and two fresh pivots in every
-bucket that still holds several classes.  The search ends when a whole round
-joins nothing.  A round compares each member of a bucket with its pivots only,
-so a group of thousands of copies costs no more than its size.
+bucket that still holds several classes.  These few rounds compare each member
+of a bucket with its pivots only, so they join most of a group of thousands of
+copies at a cost no more than its size.  What is left is compared exactly: in every bucket that still holds several
+classes, each text outside the largest class is compared with all texts of
+other classes, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from tripmart.llm.words import mix, shingle_hashes, text_slices, weighted_shingl
 REGISTERS = 100
 BAND_ROWS = 4
 PIVOTS = 2
+PIVOT_ROUNDS = 3
+BLOCK = 256
 
 
 def _row_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -92,6 +96,77 @@ def _similar(least: float):
     return similar
 
 
+def _runs(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers ``start, start + 1, ...`` of all runs, one after the other."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+def _links_in_block(least: float):
+    """Link the classes of a block: every text that seeks is compared with all others that can be similar.
+
+    A text that shares ``least`` of all shingles with another has one of them
+    among any ``1 - least`` of its own and one more, so only the holders of its
+    rarest ones are compared.  Classes once linked are not compared again.
+    """
+
+    def link(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        sets = [np.frombuffer(x.as_buffer(), np.uint32) for x in block["shingles"]]
+        sizes = np.array([len(x) for x in sets])
+        ends = np.cumsum(sizes)
+        _, names = np.unique(np.concatenate(sets), return_inverse=True)
+        seeks = block["seeks"].to_numpy()
+        sought = np.repeat(~seeks, sizes)
+        holders = np.repeat(np.arange(len(sets)), sizes)[sought][np.argsort(names[sought], kind="stable")]
+        times = np.bincount(names[sought], minlength=names.max() + 1)
+        starts = np.cumsum(times) - times
+        group = block["label"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+        left, right = [], []
+        for row in np.flatnonzero(seeks):
+            own, size = names[ends[row] - sizes[row]:ends[row]], sizes[row]
+            own = own[np.argsort(times[own])]
+            rarest = own[:size - int(np.ceil(least * size - 1e-9)) + 1]
+            maybe = holders[_runs(starts[rarest], times[rarest])]
+            if not ((group[maybe] != group[row]) & (sizes[maybe] >= least * size - 1e-9) & (least * sizes[maybe] <= size + 1e-9)).any():
+                continue
+            both = np.bincount(holders[_runs(starts[own], times[own])], minlength=len(sets))
+            near = np.flatnonzero((both / np.maximum(1, size + sizes - both) >= least) & (group != group[row]))
+            joined, firsts = np.unique(group[near], return_index=True)
+            left += [row] * len(joined)
+            right += near[firsts].tolist()
+            group[np.isin(group, joined)] = group[row]
+        return pa.table({"a": block["id"].take(pa.array(left, pa.int64())), "b": block["id"].take(pa.array(right, pa.int64()))})
+
+    return link
+
+
+def _remaining_links(placed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``a, b``: similar texts that link the classes still apart in a bucket; ``placed`` has ``id, label, bucket``.
+
+    Texts outside the bucket's largest class seek, all are sought.  Both sides
+    are cut into blocks by a hash of the id, and each pair of blocks is one
+    group, so no task holds a large bucket.  A bucket of two texts has been
+    compared by its pivot, and buckets with the same texts are searched once.
+    """
+    blocks = lambda size: F.ceil(size / BLOCK).cast("int")
+    shares = placed.groupBy("bucket", "label").agg(F.count("*").alias("size"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("texts"))
+    mixed = (shares.groupBy("bucket").agg(F.sum("size").alias("size"), F.max(F.struct("size", "label")).alias("most"), F.sum("texts").alias("texts"))
+             .where("size > 2 and most.size < size")
+             .groupBy("texts", "size").agg(F.min(F.struct("bucket", "most")).alias("one"))
+             .select("one.bucket", F.col("one.most.label").alias("largest"), blocks(F.col("size")).alias("wide"),
+                     blocks(F.col("size") - F.col("one.most.size")).alias("high")))
+    kind = placed.schema["id"].dataType.simpleString()
+    place = lambda count: F.pmod(F.xxhash64(F.lit(-1), "id"), count).cast("int")
+    every = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    sought = F.transform(every("high"), lambda k: F.struct(F.lit(False).alias("seeks"), k.alias("y"), place(F.col("wide")).alias("x")))
+    seeking = F.transform(every("wide"), lambda k: F.struct(F.lit(True).alias("seeks"), place(F.col("high")).alias("y"), k.alias("x")))
+    dealt = (placed.join(mixed, "bucket")
+             .select("id", "label", "bucket", F.explode(F.when(F.col("label") == F.col("largest"), sought).otherwise(F.concat(sought, seeking))).alias("at"))
+             .select("id", "label", "bucket", "at.*"))
+    return (dealt.join(sets, "id").groupBy("bucket", "y", "x")
+            .applyInArrow(_links_in_block(similarity), f"a {kind}, b {kind}"))
+
+
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *, similarity: float = 0.8,
                            words_in_shingle: int = 5) -> DataFrame:
     """``doc_id, class_id`` for every row: documents linked by similar pairs share the smallest id among them.
@@ -118,7 +193,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     # Equal labels mean linked documents, so a pair with equal labels needs no comparison.
     turn, found = 0, labels.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    while True:
+    while turn < PIVOT_ROUNDS:
         bands = F.expr(f"transform(buckets, (x, i) -> xxhash64(x, buckets[(i + {turn}) % size(buckets)]))")
         placed = signed_again.join(labels, "id").select("id", "label", F.explode(bands).alias("bucket"))
         draws = [F.min(F.struct(F.xxhash64(F.lit(turn), F.lit(k), *(["bucket"] if turn else []), "id"), F.struct("id", "label").alias("pivot")))
@@ -143,6 +218,8 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
                         .select("id", F.coalesce("low", "label").alias("label")), "near-labels")
         turn += 1
 
+    placed = signed_again.join(labels, "id").select("id", "label", F.explode("buckets").alias("bucket"))
+    found = found.unionByName(stored(_remaining_links(placed, sets, similarity), "near-last-links"))
     classes = (firsts.select("digest", "id").join(component_roots(found), F.col("id") == F.col("node"), "left")
                .select("digest", F.coalesce("root", "id").alias("label")))
     named = signed.select("id", "digest").join(classes, "digest", "left")
