@@ -163,6 +163,17 @@ def test_copies_that_only_resemble_their_original_form_one_class(spark):
     assert len(got) == len(rows) and {r.class_id for r in got} == {0}
 
 
+def test_copies_with_a_much_repeated_passage_are_found(spark):
+    # Made-up texts: the copy repeats a fifth of its original 300 times and changes three other words.
+    rng, rows = random.Random(9), []
+    for i in range(0, 40, 2):
+        words = made_up_text(rng, 200).split()
+        changed = [f"changed{k}" if k in (80, 120, 160) else word for k, word in enumerate(words)]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(changed[:40] * 300 + changed[40:]))]
+    got = neardup.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(40)}
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(2)
     shared, own = rng.integers(1, 1 << 63, 300, dtype=np.uint64), rng.integers(1, 1 << 63, 100, dtype=np.uint64)

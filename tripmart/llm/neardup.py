@@ -51,8 +51,8 @@ def _sign(words_in_shingle: int):
                 place = np.arange(len(words), dtype=np.uint64) - np.repeat(np.cumsum(counts) - counts, counts).astype(np.uint64)
                 whole = [_row_sums(mix(words + place * key), counts) for key in keys[:2]]
                 hashes, rows = shingle_hashes(words, counts, words_in_shingle)
-                hashes, rows, times = weighted_shingles(hashes, rows)
-                signed = signatures(hashes, rows, 1 + np.log2(times), len(counts), REGISTERS)
+                hashes, rows, _ = weighted_shingles(hashes, rows)
+                signed = signatures(hashes, rows, np.ones(len(hashes)), len(counts), REGISTERS)
                 buckets = mix((signed.reshape(len(counts), -1, BAND_ROWS) * keys).sum(axis=2, dtype=np.uint64) + bands)
                 some = counts > 0
                 yield pa.RecordBatch.from_arrays([
@@ -173,8 +173,8 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     Two texts are similar when at least ``similarity`` of all their distinct
     runs of ``words_in_shingle`` words are common to both.  A text with fewer
-    words is one run.  The signatures weigh a repeated run by the logarithm
-    of its count.  Null texts and texts without words stay alone, as do rows
+    words is one run.  A run counts once however often a text repeats it, in
+    the signatures too.  Null texts and texts without words stay alone, as do rows
     with a null id, whose class is null.  Rows that repeat an id with other
     texts connect the classes of those texts.
     """
