@@ -15,6 +15,9 @@ from tripmart.llm.frames import stored
 from tripmart.llm.jobs import ENCODING_VOCABULARY, tokenizer_file
 from tripmart.session import configure
 
+SURE = 0.999
+SURE_CHARS = 200
+
 
 def _as_documents(docs: DataFrame, like: DataFrame) -> DataFrame:
     """The columns of ``like``, with ``n_chars`` brought up to date."""
@@ -24,9 +27,13 @@ def _as_documents(docs: DataFrame, like: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in no language (no text, or no letter in it) and fill in missing languages."""
+    """Drop documents in no language (no text, or no letter in it); fill in missing languages and correct wrong ones.
+
+    A given language gives way only to a prediction of at least ``SURE`` for a text of at least ``SURE_CHARS`` characters.
+    """
     found = langid.identify(docs, langid.train(docs)).where(F.col("lang_pred") != langid.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    sure = (F.col("score") >= SURE) & (F.length("text") >= SURE_CHARS)
+    return found.withColumn("lang", F.when(sure, F.col("lang_pred")).otherwise(F.coalesce("lang", "lang_pred"))).select(docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

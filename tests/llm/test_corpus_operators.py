@@ -259,6 +259,19 @@ def test_one_more_shard_takes_rows_only_into_itself(docs, no_docs):
     assert sharding.assign_shards(no_docs, "doc_id", 7).count() == 0
 
 
+def test_a_wrong_language_is_corrected_and_right_ones_stay(spark, root):
+    import corpus_pipeline
+
+    docs = spark.read.parquet(f"{root}/documents.parquet").where("lang is not null and length(text) >= 200")
+    right = {r.doc_id: r.lang for r in docs.select("doc_id", "lang").collect()}
+    wrong = min(right)
+    other = next(x for x in sorted({*right.values()}) if x != right[wrong])
+    # One document gets a wrong language, made up for the test.
+    mislabelled = docs.withColumn("lang", F.when(F.col("doc_id") == wrong, other).otherwise(F.col("lang")))
+    got = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, mislabelled, root).select("doc_id", "lang").collect()}
+    assert got == right
+
+
 def test_pipeline_on_odd_documents(spark, scratch):
     import corpus_pipeline
 
