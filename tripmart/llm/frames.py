@@ -28,7 +28,7 @@ def extended(df: DataFrame, **kinds: str) -> StructType:
     """The schema of ``df`` with further columns; ``df`` keeps its own."""
     schema = StructType(list(df.schema.fields))
     for name, kind in kinds.items():
-        schema = schema.add(name, kind)
+        schema = schema.add(name, StructType.fromDDL(f"x {kind}")["x"].dataType)
     return schema
 
 

@@ -14,12 +14,15 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import bpe, chat, langid, linededup, mixing, neardup, neighbours, sharding, tokencounts, topk
+from tripmart.llm import (alignment, bpe, bytebpe, chat, langid, linededup, mixing, neardup, neighbours, runs, sharding, tokencounts,
+                          topk)
 from tripmart.session import job
 from tripmart.sources.tables import read_table
 
 COUNTING_MODEL = "piece_bpe_32k.model"
 ENCODING_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -108,3 +111,35 @@ def shards(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("key").alias("law"))
     return sharding.assign_shards(docs, "doc_id", 16)
+
+
+@job
+def token_alignment(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, and how typical its links between their tokens are."""
+    model = tokenizer_file(COUNTING_MODEL, tokenizer_dir).read_bytes()
+    aligned = alignment.align_documents(read_table(spark, root, "documents").select("doc_id", "text"),
+                                        tokenizer_file(BYTE_VOCABULARY, tokenizer_dir).read_bytes(), model)
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.count_links(aligned.withColumn("groups_sha256", groups).drop("text", "groups"), alignment.vocabulary_size(model))
+
+
+@job
+def byte_bpe_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the bytes decoded from them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    encoded = bytebpe.encode_bytes(docs, tokenizer_file(BYTE_RANKS, tokenizer_dir).read_bytes())
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """The runs of every document: how many, the one with most periods, and digests of them all and of the text without repeats."""
+    found = runs.collapse_runs(_text_or_empty(docs.select("doc_id", "text")))
+    most = F.array_sort("runs", lambda a, b: F.when(a["length"] * b["period"] > b["length"] * a["period"], -1)
+                        .when(a["length"] * b["period"] < b["length"] * a["period"], 1)
+                        .otherwise(F.signum(F.coalesce(F.nullif(a["start"] - b["start"], F.lit(0)), a["period"] - b["period"])).cast("int")))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return (found.withColumn("most", F.get(most, F.lit(0)))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+                    F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+                    F.sha2(F.concat_ws("", F.transform(lines, lambda x: F.concat(x, F.lit("\n")))), 256).alias("runs_sha256"),
+                    F.sha2("text", 256).alias("collapsed_sha256")))

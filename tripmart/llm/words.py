@@ -48,8 +48,27 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         row = stop
 
 
+def _pieces(data: np.ndarray) -> Iterator[np.ndarray]:
+    """A long text cut at white space into pieces of about ``SLICE_BYTES``."""
+    at = 0
+    while at < len(data):
+        end = at + SLICE_BYTES
+        while end < len(data) and not (gaps := _SPACE[data[end:end + 4096]]).any():
+            end += 4096
+        end = min(len(data), end + int(gaps.argmax())) if end < len(data) else len(data)
+        yield data[at:end]
+        at = end
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hash of every word in order, and the number of words of every row."""
+    if len(offsets) == 2 and len(data) > SLICE_BYTES:
+        parts = [_hash_words(piece, np.array([0, len(piece)]))[0] for piece in _pieces(data)]
+        return np.concatenate(parts), np.array([sum(map(len, parts))])
+    return _hash_words(data, offsets)
+
+
+def _hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     rows = len(offsets) - 1
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(rows, np.int64)
