@@ -181,13 +181,31 @@ def test_a_stopped_publish_is_finished_by_the_next_update(spark, scratch, monkey
         raise KeyboardInterrupt
 
     later = spark.createDataFrame([(4, "a"), (5, "b"), (6, "c")], "id int, month string")
-    for rows, update in ((first, lambda: table.create(first)), (later, lambda: table.rewrite_partitions(later, ["a", "b", "c"]))):
-        with monkeypatch.context() as patched:
-            patched.setattr(PartitionedTable, "overwrite_files", stop_half_way)
-            with pytest.raises(KeyboardInterrupt):
-                update()
-        again = PartitionedTable(spark, f"{scratch}/t", "month")
-        assert sorted(map(tuple, again.read().select("id", "month").collect())) == sorted(map(tuple, rows.collect()))
+    table.create(first)
+    with monkeypatch.context() as patched:
+        patched.setattr(PartitionedTable, "overwrite_files", stop_half_way)
+        with pytest.raises(KeyboardInterrupt):
+            table.rewrite_partitions(later, ["a", "b", "c"])
+    again = PartitionedTable(spark, f"{scratch}/t", "month")
+    assert sorted(map(tuple, again.read().select("id", "month").collect())) == sorted(map(tuple, later.collect()))
+
+
+def test_a_stopped_first_load_counts_as_missing_and_is_replaced(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id int, month string")
+
+    def stop_half_way(self, df):
+        df.where("month = 'c'").write.partitionBy("month").parquet(self.path)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(PartitionedTable, "_rebalanced", stop_half_way)
+        with pytest.raises(KeyboardInterrupt):
+            PartitionedTable(spark, f"{scratch}/t", "month").create(rows)
+    again = PartitionedTable(spark, f"{scratch}/t", "month")
+    assert not again.exists()
+    again.create(rows)
+    again = PartitionedTable(spark, f"{scratch}/t", "month")
+    assert sorted(map(tuple, again.read().select("id", "month").collect())) == sorted(map(tuple, rows.collect()))
 
 
 def test_a_folder_without_data_does_not_block_the_first_load(spark, scratch):

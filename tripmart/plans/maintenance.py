@@ -21,6 +21,7 @@ from tripmart.operators.incremental import (append_new_columns, high_water_filte
 from tripmart.plans import star
 from tripmart.plans.interval import PICKUP_MONTH, SOURCE_FILE
 from tripmart.sinks.tables import PartitionedTable, listed_partition_values
+from tripmart.workspace import stored_copy
 
 FACT_COLUMNS = [f.name for f in schemas.FACT_TRIPS.fields]
 
@@ -49,6 +50,7 @@ def merge_new_rows(spark: SparkSession, path: str, partition_col: str, batch: Da
     if not table.exists():
         table.create(batch)
         return
+    batch = stored_copy(batch, "merge_batch")
     target = read_stored(spark, path)
     keys = batch.select(*key).distinct()
     moved_from = target.join(keys, list(key), "left_semi").select(partition_col)
@@ -116,6 +118,7 @@ def delete_insert_landed(spark: SparkSession, target_path: str, batch: DataFrame
     holding deleted rows or batch rows are rewritten.
     """
     table = PartitionedTable(spark, target_path, SOURCE_FILE)
+    batch = stored_copy(batch, "merge_batch")
     target = table.read()
     keys = batch.select(*key).distinct()
     hit = target.join(keys, list(key), "left_semi").select(SOURCE_FILE)

@@ -270,17 +270,18 @@ def staged_views(spark: SparkSession, root: str, target: str = "prod") -> dict[s
     return views
 
 
-def build_enriched(spark: SparkSession, root: str, target: str = "prod") -> DataFrame:
-    green = stg_green(read_table(spark, root, "green_trips"), target)
-    yellow = stg_yellow(read_table(spark, root, "yellow_trips"), target)
-    unioned = trips_unioned(green, yellow)
-    return trips_enriched(unioned, read_table(spark, root, "payment_type_lookup"))
+def build_enriched(spark: SparkSession, root: str, target: str = "prod", green: DataFrame | None = None,
+                   yellow: DataFrame | None = None) -> DataFrame:
+    """Enriched trips of the data root, or of other raw green and yellow rows where given."""
+    staged_green = stg_green(green or read_table(spark, root, "green_trips"), target)
+    staged_yellow = stg_yellow(yellow or read_table(spark, root, "yellow_trips"), target)
+    return trips_enriched(trips_unioned(staged_green, staged_yellow), read_table(spark, root, "payment_type_lookup"))
 
 
-def build_fact(spark: SparkSession, root: str, target: str = "prod") -> DataFrame:
+def build_fact(spark: SparkSession, root: str, target: str = "prod", green: DataFrame | None = None,
+               yellow: DataFrame | None = None) -> DataFrame:
     """The trip fact as a plan (not stored), checked against its contract."""
-    fact = fact_trips(build_enriched(spark, root, target),
-                      dim_zones(read_table(spark, root, "taxi_zones")))
+    fact = fact_trips(build_enriched(spark, root, target, green, yellow), dim_zones(read_table(spark, root, "taxi_zones")))
     return enforce_contract(fact, schemas.FACT_TRIPS)
 
 

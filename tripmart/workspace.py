@@ -44,6 +44,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/tripmart/{purpose}/{uuid.uuid4().hex}"
 
 
+def stored_copy(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, for plans that several later steps use."""
+    path = new_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` reliably in the shared checkpoint folder.
 
