@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripmart.plans import ml
 from tripmart.plans.api import load_confirmation, load_trip_feed
-from tripmart.sources.api import fetch_in_waves, http_fetcher, take_pages
+from tripmart.sources.api import api_trip_records, fetch_in_waves, http_fetcher, take_pages
 from tripmart.sources.files import csv_scan_typed
 from tripmart.sources.remote import fetch_files
 from tripmart.sources.tables import read_table
@@ -102,3 +104,21 @@ def test_keyed_fetch_and_book_rows(spark, scratch):
     rows = book_records(fetch(requests)).collect()
     assert [(r["book_key"], r["title"], r["authors"], r["publishers"], r["subjects"], r["number_of_pages"])
             for r in rows] == [("ISBN:1", "Ñandú", [], ["P"], ["a", "b"], None)]
+
+
+def test_an_impossible_time_is_null_and_does_not_stop_the_load(spark):
+    # Made-up response: the first time does not exist.
+    body = '[{"pickup_at": "2009-02-30 10:00:00", "dropoff_at": "2009-03-01 10:00:00"}, {"pickup_at": "2009-03-01 10:00:00\\n"}]'
+    taken = spark.createDataFrame([("feed", 1, body)], "endpoint string, page int, body string")
+    got = [(r.pickup_at, r.dropoff_at) for r in api_trip_records(taken).collect()]
+    assert got == [(None, dt.datetime(2009, 3, 1, 10)), (None, None)]
+
+
+def test_player_checks_can_end_the_run(spark, root):
+    from tripmart.operators.quality import DataTestFailure
+    from tripmart.plans.api import player_stats_checks_job
+
+    failed = {r.check_name for r in player_stats_checks_job(spark, root, threshold=10**9).where("status = 'fail'").collect()}
+    assert "row_count_above_threshold" in failed
+    with pytest.raises(DataTestFailure):
+        player_stats_checks_job(spark, root, threshold=10**9, enforce=True)

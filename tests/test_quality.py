@@ -53,3 +53,26 @@ def test_enforced_player_checks_raise_with_the_failed_checks(spark):
     assert player_stats_checks(spark, stats).count() == 5
     with pytest.raises(DataTestFailure, match="not_null.*name"):
         player_stats_checks(spark, stats, enforce=True)
+
+
+@pytest.mark.parametrize("suite", ["interval", "staging", "mart"])
+def test_a_failing_declared_check_ends_the_run_after_the_report(spark, small_root, monkeypatch, suite):
+    from tripmart.operators.quality import Check, DataTestFailure
+    from tripmart.plans import interval, star_tests
+
+    # A check made up to fail: no trip has this service type.
+    never = lambda model: Check(model, "accepted_values", ("service_type",), values=("Neither",))
+    if suite == "interval":
+        found = interval.landed_checks
+        wrong = Check("landed_trips", "accepted_values", ("taxi_type",), values=("neither",))
+        monkeypatch.setattr(interval, "landed_checks", lambda *a: (lambda t, c: (t, [*c, wrong]))(*found(*a)))
+        run = lambda: interval.interval_checks_job(spark, small_root)
+    elif suite == "staging":
+        monkeypatch.setattr(star_tests, "staging_checks", lambda: [never("trips_enriched")])
+        run = lambda: star_tests.star_staging_tests_job(spark, small_root)
+    else:
+        monkeypatch.setattr(star_tests, "mart_checks", lambda zones: [never("fct_trips")])
+        assert star_tests.star_mart_tests_job(spark, small_root).first()["status"] == "fail"
+        run = lambda: star_tests.star_mart_tests_job(spark, small_root, enforce=True)
+    with pytest.raises(DataTestFailure):
+        run()

@@ -385,7 +385,12 @@ def load_payment_file(spark: SparkSession, file: str, path: str) -> DataFrame:
     number = F.col("payment_type_id").rlike(r"^[+-]?\d+\z")
     typed = csv_scan_raw(spark, file, multi_line=True).select(
         F.when(number, F.col("payment_type_id")).try_cast("bigint").alias("payment_type_id"), "payment_type_name")
-    rows = store_table(spark, typed, "payment_lookup")
+    return load_checked_payments(spark, typed, path)
+
+
+def load_checked_payments(spark: SparkSession, payments: DataFrame, path: str) -> DataFrame:
+    """Replace the payment lookup at ``path``, unless a declared check fails on the new rows."""
+    rows = store_table(spark, payments, "payment_lookup")
     checks = [Check("payment_lookup", "not_null", ("payment_type_id",)), Check("payment_lookup", "unique", ("payment_type_id",)),
               Check("payment_lookup", "not_null", ("payment_type_name",))]
     raise_on_failure(run_checks(spark, {"payment_lookup": rows}, checks))
@@ -412,12 +417,15 @@ def monthly_trip_ingest(spark: SparkSession, root: str, landed_path: str,
 
 
 @job
-def monthly_trip_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Land every yellow and green monthly file as the normalized landed table."""
-    landed_path = new_folder(spark, "landed_trips")
-    load_payment_seed(spark, root).write.parquet(new_folder(spark, "payment_lookup"))
-    landed = monthly_trip_ingest(spark, root, landed_path, ("yellow", "green"))
-    return landed.select(*LANDED_COLUMNS)
+def monthly_trip_ingest_job(spark: SparkSession, root: str, taxi_types: Sequence[str] = ("yellow",),
+                            folder: str | None = None) -> DataFrame:
+    """Land every monthly file of the chosen services (yellow by default) as the normalized landed table.
+
+    ``folder`` holds the tables ``landed_trips`` and ``payment_lookup``; it is a new one where not given.
+    """
+    folder = folder or new_folder(spark, "interval_tables")
+    load_checked_payments(spark, load_payment_seed(spark, root), f"{folder}/payment_lookup")
+    return monthly_trip_ingest(spark, root, f"{folder}/landed_trips", taxi_types).select(*LANDED_COLUMNS)
 
 
 def _pipeline(spark: SparkSession, root: str, start, end, taxi_types=("yellow", "green"), report: bool = True,
@@ -484,9 +492,9 @@ def trips_backfill_job(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def interval_checks_job(spark: SparkSession, root: str) -> DataFrame:
-    """The 22 declared checks of the interval pipeline's tables for one window."""
+    """The 22 declared checks of the interval pipeline's tables for one window; a failing one ends the run after the report."""
     start, end = SERVICE_WINDOW
     tables, checks = landed_checks(*_pipeline(spark, root, start, end, check=False))
-    report = run_checks(spark, tables, checks)
+    report = raise_on_failure(store_table(spark, run_checks(spark, tables, checks), "interval_checks"))
     return report.select(F.col("model").alias("asset"), F.col("test").alias("check_name"),
                          "column_name", "failures", "status")

@@ -50,6 +50,7 @@ FROM green_trips{{where}}
 """
 
 LANDED_TRIPS_SQL = landed_trips_sql()
+MONTHLY_TRIP_INGEST_SQL = landed_trips_sql(("yellow",))
 
 REJECTED_TRIPS_SQL = f"""
 SELECT * EXCLUDE (extracted_at), list_filter([

@@ -88,14 +88,14 @@ def write_fact_with_contract(spark: SparkSession, fact: DataFrame, path: str) ->
 
 @job
 def star_staging_tests_job(spark: SparkSession, root: str) -> DataFrame:
-    """The declared data tests of the payment seed, the staging models and the enriched trips."""
-    return run_staging_tests(spark, root)
+    """The declared data tests of the payment seed, the staging models and the enriched trips; a failing one ends the run."""
+    return run_staging_tests(spark, root, fail=True)
 
 
 @job
-def star_mart_tests_job(spark: SparkSession, root: str) -> DataFrame:
-    """The declared data tests of the dimensions, the trip fact and the monthly report."""
-    return run_mart_tests(spark, root)
+def star_mart_tests_job(spark: SparkSession, root: str, enforce: bool = False) -> DataFrame:
+    """The declared data tests of the dimensions, the trip fact and the monthly report; ``enforce`` lets a failing one end the run."""
+    return run_mart_tests(spark, root, enforce)
 
 
 @job
