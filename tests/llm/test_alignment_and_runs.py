@@ -118,7 +118,7 @@ def test_alignment_matches_a_brute_force_search(spark, vocabulary, model):
 
 def test_long_texts_align_part_by_part(vocabulary, model, monkeypatch):
     whole = alignment.Aligner(vocabulary, model)
-    texts = [" ".join(random_texts(60, 8)) for _ in range(3)]
+    texts = [" ".join(random_texts(300)[k::3]) for k in range(3)]
     want = [whole.align(text) for text in texts]
     monkeypatch.setattr(alignment, "PART_CHARS", 20)
     assert [whole.align(text) for text in texts] == want

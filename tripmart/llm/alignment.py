@@ -22,11 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmart.llm.bytebpe import PART_CHARS, byte_tokenizer
+from tripmart.llm.bytebpe import PART_CHARS, WHITE, byte_tokenizer
 from tripmart.llm.frames import extended, stored, without
+from tripmart.llm.memo import RecentMemo
 
 LINKS_PER_CHUNK = 1 << 22
+LONGEST_KNOWN = 64
+NO_TOKENS = (0, 0, 0, "", b"\x04")
 _WORD_GAP = re.compile("[0-9A-Za-z.,] [0-9A-Za-z]")
+_PAIRED_WHITE = re.compile(f"[{WHITE}][{WHITE}]")
+_WORD_STARTS = re.compile(f"(?=\n[^{WHITE}])|(?<! )(?= [^{WHITE}])")
 
 
 def common_ends(left: Sequence[int], right: Sequence[int]) -> Iterator[tuple[int, int]]:
@@ -55,7 +60,8 @@ class Aligner:
     """Groups and links between a byte-level BPE vocabulary and a sentence-piece model with byte fallback.
 
     The piece model puts a space before a text, so the other tokenizer gets
-    the text with that space.
+    the text with that space.  Both start anew at a word, so texts are
+    aligned word by word, and a bounded memo keeps the words met lately.
     """
 
     def __init__(self, vocabulary: bytes, model: bytes):
@@ -65,53 +71,60 @@ class Aligner:
         pieces = self._pieces
         self.width = pieces.get_piece_size()
         names = [pieces.id_to_piece(i) for i in range(self.width)]
+        if any(re.search("[^▁]▁|\n", name) for name in names):
+            raise ValueError("this model has pieces that go on from a letter into white space")
         self._piece_bytes = [
             bytes([int(name[3:5], 16)]) if pieces.is_byte(i) else b"" if pieces.is_control(i) or pieces.is_unknown(i)
             else name.replace("▁", " ").encode() for i, name in enumerate(names)]
-        self._piece_sizes = list(map(len, self._piece_bytes))
-        self._byte_sizes = {i: len(token) for i, token in self._bytes.token_bytes.items()}
-        # Words can be encoded one by one unless a piece goes on from a letter into white space.
-        self._separable = not any(re.search("[^▁]▁", name) for name in names)
-
-    def _parts(self, text: str) -> Iterator[str]:
-        """``text`` after a space, cut before single spaces between words, where both tokenizers start anew."""
-        text, start = " " + text, 0
-        while self._separable and len(text) - start > PART_CHARS and (gap := _WORD_GAP.search(text, start + PART_CHARS)):
-            yield text[start:gap.start() + 1]
-            start = gap.start() + 1
-        yield text[start:]
-
-    def align(self, text: str) -> tuple[int, int, int, str, array]:
+        self._codes = "I" if (max(self._bytes.token_bytes) + 1) * self.width <= 1 << 32 else "Q"
+        self._known = RecentMemo(self._align_word, 1 << 18)
+
+    def _words(self, text: str) -> Iterator[str]:
+        """``text``, which begins with a space, cut before the white space that leads each word; long texts part by part."""
+        start = 0
+        while start < len(text):
+            gap = _WORD_GAP.search(text, start + PART_CHARS)
+            part = text[start:gap.start() + 1 if gap else len(text)]
+            start += len(part)
+            if _PAIRED_WHITE.search(part):
+                yield from filter(None, _WORD_STARTS.split(part))
+            else:  # the same cuts, made faster
+                yield from [word if word[:1] == "\n" else " " + word for word in part[1:].replace("\n", " \n").split(" ")]
+
+    def align(self, text: str) -> tuple[int, int, int, str, bytes]:
         """Token counts of both, number of groups, the groups as ``a1,a2|b1;a3|b2,b3``, and the code of every link.
 
-        The code of a link between ids ``a`` and ``b`` is ``a * width + b``.
-        All is zero or empty where the tokens do not give back the text.
+        The code of a link between ids ``a`` and ``b`` is ``a * width + b``,
+        in the number of bytes that the first byte tells.  All is zero or
+        empty where the tokens do not give back the text.
         """
-        n_left = n_right = 0
-        groups, links = [], array("Q")
-        for part in self._parts(text) if text else ():
-            left, right = self._bytes.encode(part), self._pieces.encode(part[1:])
-            raw = part.encode()
-            if self._bytes.decode(left) != raw or b"".join(map(self._piece_bytes.__getitem__, right)) != raw:
-                return 0, 0, 0, "", array("Q")
-            groups += self._groups(left, right, links)
-            n_left, n_right = n_left + len(left), n_right + len(right)
-        return n_left, n_right, len(groups), ";".join(groups), links
-
-    def _groups(self, left: Sequence[int], right: Sequence[int], links: array) -> Iterator[str]:
-        """The groups of one part as text; appends their links."""
-        left_sizes, right_sizes = list(map(self._byte_sizes.__getitem__, left)), list(map(self._piece_sizes.__getitem__, right))
-        width, link, i, j = self.width, links.append, 0, 0
+        if not text:
+            return NO_TOKENS
+        known = self._known
+        words = [known[word] if len(word) <= LONGEST_KNOWN else self._align_word(word) for word in self._words(" " + text)]
+        if None in words:
+            return NO_TOKENS
+        n_left, n_right, n_groups, groups, links = zip(*words, strict=True)
+        return sum(n_left), sum(n_right), sum(n_groups), ";".join(groups), bytes([array(self._codes).itemsize]) + b"".join(links)
+
+    def _align_word(self, word: str) -> tuple[int, int, int, str, bytes] | None:
+        """As :meth:`align` for a word with its leading white space, or None where the tokens do not give it back."""
+        # A line break before the word keeps the space that the model adds apart; both give one token each.
+        left, right, raw = self._bytes.encode(word), self._pieces.encode("\n" + word)[2:], word.encode()
+        left_bytes, right_bytes = list(map(self._bytes.token_bytes.__getitem__, left)), list(map(self._piece_bytes.__getitem__, right))
+        if b"".join(left_bytes) != raw or b"".join(right_bytes) != raw:
+            return None
+        left_sizes, right_sizes = list(map(len, left_bytes)), list(map(len, right_bytes))
+        groups, links, i, j = [], array(self._codes), 0, 0
         for next_i, next_j in common_ends(left_sizes, right_sizes):
-            if next_i - i == 1 == next_j - j:
-                a, b = left[i], right[j]
-                link(a * width + b)
-                yield f"{a}|{b}"
+            if next_i - i == 1:
+                first = left[i] * self.width
+                links.extend([first + b for b in right[j:next_j]])
             else:
-                for x, y in overlaps(left_sizes[i:next_i], right_sizes[j:next_j]):
-                    link(left[i + x] * width + right[j + y])
-                yield ",".join(map(str, left[i:next_i])) + "|" + ",".join(map(str, right[j:next_j]))
+                links.extend([left[i + x] * self.width + right[j + y] for x, y in overlaps(left_sizes[i:next_i], right_sizes[j:next_j])])
+            groups.append(",".join(map(str, left[i:next_i])) + "|" + ",".join(map(str, right[j:next_j])))
             i, j = next_i, next_j
+        return len(left), len(right), len(groups), ";".join(groups), links.tobytes()
 
 
 @functools.lru_cache(maxsize=1)
@@ -149,10 +162,10 @@ def align_documents(docs: DataFrame, vocabulary: bytes, model: bytes, text: str
             for start in range(0, len(whole), 250):
                 batch = whole.slice(start, 250)
                 found = [known.align(t or "") for t in batch.column(at).to_pylist()]
-                n_links = [len(x[4]) for x in found]
+                n_links = [len(x[4]) // x[4][0] for x in found]
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns, *(pa.array([x[k] for x in found], pa.int64()) for k in range(3)), pa.array(n_links, pa.int64()),
-                     pa.array([x[3] for x in found], pa.string()), pa.array([_packed(x[4]) for x in found], pa.binary()),
+                     pa.array([x[3] for x in found], pa.string()), pa.array([x[4] for x in found], pa.binary()),
                      pa.array([chunk] * len(found), pa.int64())], out.names)
                 held += sum(n_links)
                 if held >= LINKS_PER_CHUNK:
@@ -161,14 +174,8 @@ def align_documents(docs: DataFrame, vocabulary: bytes, model: bytes, text: str
     return docs.mapInArrow(add, out)
 
 
-def _packed(links: array) -> bytes:
-    """Link codes in 32 bits each where all fit (marked by a leading 4), otherwise in 64 (an 8)."""
-    codes = np.frombuffer(links, np.uint64) if links else np.zeros(0, np.uint64)
-    small = not len(codes) or codes.max() < 1 << 32
-    return (b"\x04" + codes.astype("<u4").tobytes()) if small else (b"\x08" + codes.astype("<u8").tobytes())
-
-
 def _unpacked(links: pa.Scalar) -> np.ndarray:
+    """The link codes of a row."""
     raw = links.as_buffer()
     return np.frombuffer(raw, f"<u{raw[0:1].to_pybytes()[0]}", offset=1).astype(np.int64)
 

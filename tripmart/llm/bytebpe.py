@@ -24,10 +24,10 @@ from tripmart.llm.frames import extended, without
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PART_CHARS = 1 << 16
 
-_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A match never goes on from another character into white space, nor from a letter or digit of these into a mark.
-_BOUNDARY = re.compile(f"[^{_WHITE}][{_WHITE}]|[0-9A-Za-zÀ-Öぁ-ゖ一-龥가-힣][!-/:-@、。！，？]")
-_LONG_WHITE = re.compile(f"[{_WHITE}]{{{PART_CHARS},}}")
+_BOUNDARY = re.compile(f"[^{WHITE}][{WHITE}]|[0-9A-Za-zÀ-Öぁ-ゖ一-龥가-힣][!-/:-@、。！，？]")
+_LONG_WHITE = re.compile(f"[{WHITE}]{{{PART_CHARS},}}")
 
 
 def safe_parts(text: str, chars: int = PART_CHARS) -> Iterator[tuple[str, bool]]:
