@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.time import duration_seconds
 from tripmart.session import job
+from tripmart.sinks.files import store_table
 from tripmart.sources.tables import read_table
 
 # Pickup time, drop-off time and both location columns of every trip table.
@@ -76,6 +77,38 @@ def zone_travel_times(trips: DataFrame, zones: DataFrame) -> DataFrame:
                  F.min(F.when(F.col("_through") * 10 >= F.col("_total") * 9, F.col("minutes"))).alias("p90_minutes")))
 
 
+def daily_coverage(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and a bitmap of the zones picked up in, per day and service; trips outside all ``zones`` are left out.
+
+    Bitmaps merge exactly, so longer periods and services taken together are
+    answered from this small table.  Ids far apart fall into several buckets.
+    """
+    known = zones.select(F.col("locationid").cast("long").alias("zone_id")).distinct()
+    zone = F.col("zone_id")
+    return (trips.join(known, F.col("pickup_id") == zone.cast("double"))
+            .groupBy(F.to_date("pickup_datetime").alias("day"), "service", F.bitmap_bucket_number(zone).alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("trips"), F.bitmap_construct_agg(F.bitmap_bit_position(zone)).alias("zones")))
+
+
+def zone_coverage(daily: DataFrame) -> DataFrame:
+    """Trips and exact number of zones per day, month and year, for each service and for ``all``, from :func:`daily_coverage`."""
+    kinds = F.array(*[F.struct(F.lit(kind).alias("period_type"), F.trunc("day", kind).alias("period_start")) for kind in ("month", "year")],
+                    F.struct(F.lit("day").alias("period_type"), F.col("day").alias("period_start")))
+    spread = (daily.select("bucket", "trips", "zones", "service", F.inline(kinds))
+              .withColumn("service", F.explode(F.array("service", F.lit("all")))))
+    key = ["period_type", "period_start", "service"]
+    merged = spread.groupBy(*key, "bucket").agg(F.sum("trips").alias("trips"), F.bitmap_count(F.bitmap_or_agg("zones")).alias("zones"))
+    return merged.groupBy(*key).agg(F.sum("trips").alias("trips"), F.sum("zones").alias("zones"))
+
+
+@job
+def zone_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many zones each service, and all together, picked up in per day, month and year, from one stored daily table."""
+    trips = [trip_ends(spark, root, table).withColumn("service", F.lit(table.removesuffix("_trips"))) for table in TRIP_ENDS]
+    daily = store_table(spark, daily_coverage(reduce(DataFrame.unionByName, trips), read_table(spark, root, "taxi_zones")), "daily_coverage")
+    return zone_coverage(daily)
+
+
 @job
 def daily_zone_demand_job(spark: SparkSession, root: str, start: dt.date = dt.date(2019, 1, 1),
                           end: dt.date = dt.date(2021, 1, 1)) -> DataFrame:

@@ -43,3 +43,19 @@ SELECT pickup_location_id, dropoff_location_id, pickup_zone, dropoff_zone, count
        min(minutes) FILTER (place * 10 >= n * 9) AS p90_minutes
 FROM placed GROUP BY ALL
 """
+
+ZONE_COVERAGE_SQL = """
+WITH pickups AS (
+    SELECT 'yellow' AS service, PULocationID AS id, CAST(tpep_pickup_datetime AS DATE) AS day FROM yellow_trips
+    UNION ALL SELECT 'green', PULocationID, CAST(lpep_pickup_datetime AS DATE) FROM green_trips
+    UNION ALL SELECT 'fhv', PUlocationID, CAST(pickup_datetime AS DATE) FROM fhv_trips
+    UNION ALL SELECT 'fhvhv', PULocationID, CAST(pickup_datetime AS DATE) FROM fhvhv_trips
+), known AS (
+    SELECT * FROM pickups WHERE id IN (SELECT locationid FROM taxi_zones)
+), labelled AS (
+    SELECT * FROM known UNION ALL SELECT 'all', id, day FROM known
+)
+SELECT period_type, CAST(date_trunc(period_type, day) AS DATE) AS period_start, service, count(*) AS trips, count(DISTINCT id) AS zones
+FROM labelled CROSS JOIN (VALUES ('day'), ('month'), ('year')) AS p(period_type)
+GROUP BY ALL
+"""
