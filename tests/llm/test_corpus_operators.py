@@ -55,14 +55,27 @@ def test_shared_lines_match_a_brute_force_search(docs, no_docs):
         lines = (text or "").split("\n")
         kept = [x for x in lines if doc_id is None or len(holders[key(x)]) < 3 or max(holders[key(x)]) == doc_id]
         want.add((doc_id, None if text is None else "\n".join(kept), len(lines), len(lines) - len(kept)))
-    for bits in (1 << 15, 1 << 20):  # a full filter only adds suspects
-        got = linededup.drop_shared_lines(docs, filter_bits=bits)
+    for bits in (64, 1 << 20):  # many small slices, and one for all lines
+        got = linededup.drop_shared_lines(docs, slice_bits=bits)
         assert got.columns == ["doc_id", "text", "source", "n_lines", "n_dropped"]
         assert {(r.doc_id, r.text, r.n_lines, r.n_dropped) for r in got.collect()} == want
         assert got.count() == docs.count()
     assert linededup.drop_shared_lines(no_docs).count() == 0
 
 
+def test_false_suspects_stay_rare_as_lines_grow(spark):
+    for size in (2_000, 20_000):  # documents of ten lines of their own and one that a third of them share
+        rows = spark.range(size, numPartitions=4).select("id", F.concat_ws(
+            "\n", F.when(F.col("id") % 3 == 0, "a line that a third of the documents share"),
+            *[F.concat(F.lit(f"line {k} of document number "), "id") for k in range(10)]).alias("text"))
+        lines = linededup.keyed_lines(rows, "id", "text", 20).cache()
+        found = linededup.suspected_repeats(lines, 1 << 16).groupBy("_key").count().toPandas()["count"]
+        assert found.max() == -(-size // 3)
+        assert len(found) - 1 < 0.05 * 10 * size
+        to_filter = lines.where("_role > 0").groupBy("_key").count().agg(F.max("count")).first()[0]
+        assert to_filter <= size / 100  # the shared line meets the filters once a batch
+
+
 def test_language_is_found_on_held_out_texts(spark, root):
     got = jobs.language_id(spark, root)
     labelled = got.join(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang"), "doc_id").where("held_out")
