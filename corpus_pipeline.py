@@ -17,6 +17,7 @@ from tripmart.session import configure
 
 SURE = 0.999
 SURE_CHARS = 200
+LEAST_FIT = -1.0
 
 
 def _as_documents(docs: DataFrame, like: DataFrame) -> DataFrame:
@@ -29,10 +30,12 @@ def _as_documents(docs: DataFrame, like: DataFrame) -> DataFrame:
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents in no language (no text, or no letter in it); fill in missing languages and correct wrong ones.
 
-    A given language gives way only to a prediction of at least ``SURE`` for a text of at least ``SURE_CHARS`` characters.
+    A given language gives way only to a prediction of at least ``SURE`` for a text of at least ``SURE_CHARS`` characters
+    whose n-grams are about as likely as usual in that language (``LEAST_FIT``).  Texts in a language that no label
+    names are not, so they keep theirs.
     """
     found = langid.identify(docs, langid.train(docs)).where(F.col("lang_pred") != langid.UNKNOWN)
-    sure = (F.col("score") >= SURE) & (F.length("text") >= SURE_CHARS)
+    sure = (F.col("score") >= SURE) & (F.length("text") >= SURE_CHARS) & (F.col("fit") >= LEAST_FIT)
     return found.withColumn("lang", F.when(sure, F.col("lang_pred")).otherwise(F.coalesce("lang", "lang_pred"))).select(docs.columns)
 
 

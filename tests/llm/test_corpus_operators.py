@@ -285,6 +285,18 @@ def test_a_wrong_language_is_corrected_and_right_ones_stay(spark, root):
     assert got == right
 
 
+def test_texts_in_an_unknown_language_keep_their_label(spark, root, monkeypatch):
+    import corpus_pipeline
+
+    docs = spark.read.parquet(f"{root}/documents.parquet").where("lang is not null and length(text) >= 200")
+    for unseen in ("de", "es"):
+        model = langid.train(docs.where(F.col("lang") != unseen))
+        monkeypatch.setattr(langid, "train", lambda _, model=model: model)
+        kept = corpus_pipeline.identify_language(spark, docs.where(F.col("lang") == unseen), root)
+        monkeypatch.undo()
+        assert kept.where(F.col("lang") != unseen).count() <= 0.05 * kept.count()
+
+
 def test_pipeline_on_odd_documents(spark, scratch):
     import corpus_pipeline
 

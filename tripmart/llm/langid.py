@@ -50,24 +50,34 @@ def _grams(points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probability[bucket, language]`` and the log share of each language."""
+    """``log_probability[language, bucket]``, the log share of each language, and the mean log probability of its own n-grams."""
 
     languages: list[str]
     log_probability: np.ndarray
     log_prior: np.ndarray
+    usual: np.ndarray
 
-    def scores(self, texts: list[str]) -> np.ndarray:
-        """Posterior probability of every language (columns) for every text (rows)."""
-        totals = np.tile(self.log_prior, (len(texts), 1))
+    def predict(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The likeliest language of every text (its index), its posterior probability, and its fit.
+
+        The posterior only compares the known languages.  The fit also shows
+        a text in none of them: it is the mean log probability of the text's
+        n-grams less that of the language's own texts, so about 0 for a text
+        in that language and clearly lower for any other.
+        """
+        totals, sizes = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         for row, points, offsets in _slices(texts):
             for length, grams in _grams(points):
                 starts = offsets[:-1].clip(max=len(grams))
                 ends = np.maximum(offsets[1:] - (length - 1), offsets[:-1]).clip(max=len(grams))
+                sizes[row:row + len(starts)] += ends - starts
                 for k in range(len(self.languages)):
                     sums = np.append(0.0, np.cumsum(self.log_probability[k][grams], dtype=np.float64))
                     totals[row:row + len(starts), k] += sums[ends] - sums[starts]
-        likely = np.exp(totals - totals.max(axis=1, keepdims=True))
-        return likely / likely.sum(axis=1, keepdims=True)
+        chances = totals + self.log_prior
+        best, rows = chances.argmax(axis=1), np.arange(len(texts))
+        score = 1 / np.exp(chances - chances.max(axis=1, keepdims=True)).sum(axis=1)
+        return best, score, totals[rows, best] / sizes.clip(min=1) - self.usual[best]
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", id_column: str = "doc_id",
@@ -83,7 +93,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", id_column
     sizes = {row[0]: row[1] for row in labelled.groupBy(lang).count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], np.zeros((0, BUCKETS), np.float32), np.zeros(0))
+        return LanguageModel([], np.zeros((0, BUCKETS), np.float32), np.zeros(0), np.zeros(0))
     share = F.create_map(*[F.lit(x) for name in languages for x in (name, min(1.0, per_language / sizes[name]))])
     place = F.pmod(F.xxhash64(F.lit(11), F.col(id_column)), F.lit(1_000_000)) / 1_000_000
     chosen = labelled.where(place < F.element_at(share, F.col(lang))).select(lang, text)
@@ -104,17 +114,19 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", id_column
              .groupBy("k", "bucket").agg(F.sum("n").alias("n")).toArrow())
     table = np.full((len(languages), BUCKETS), 0.5)
     table[parts["k"].to_numpy(), parts["bucket"].to_numpy()] += parts["n"].to_numpy()
+    shares = table / table.sum(axis=1, keepdims=True)
     counts = np.array([sizes[name] for name in languages], float)
-    return LanguageModel(languages, np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32), np.log(counts / counts.sum()))
+    return LanguageModel(languages, np.log(shares).astype(np.float32), np.log(counts / counts.sum()), (shares * np.log(shares)).sum(axis=1))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (its posterior, 0 to 1) to every row.
+    """Add ``lang_pred``, ``score`` (its posterior, 0 to 1) and ``fit`` (see :meth:`LanguageModel.predict`) to every row.
 
     A null text, a text without a letter, and any text under a model without
-    languages give ``und`` with score 0.  Columns of these names are replaced.
+    languages give ``und`` with score 0 and no fit.  Columns of these names are
+    replaced.
     """
-    docs = without(docs, "lang_pred", "score")
+    docs = without(docs, "lang_pred", "score", "fit")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     at, names = docs.columns.index(text), docs.columns
 
@@ -124,13 +136,11 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
             texts = [t or "" for t in batch.column(at).to_pylist()]
             spoken = np.array([bool(known.languages and _LETTER.search(t)) for t in texts], bool)
             if known.languages:
-                chances = known.scores(texts)
-                best = chances.argmax(axis=1)
+                best, score, fit = known.predict(texts)
                 names_of = [known.languages[k] if yes else UNKNOWN for k, yes in zip(best, spoken, strict=True)]
-                score = np.where(spoken, chances.max(axis=1), 0.0)
             else:
-                names_of, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names_of, pa.string()), pa.array(score, pa.float64())],
-                                             [*names, "lang_pred", "score"])
+                names_of, score, fit = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names_of, pa.string()), pa.array(np.where(spoken, score, 0.0)),
+                                              pa.array(fit, mask=~spoken)], [*names, "lang_pred", "score", "fit"])
 
-    return docs.mapInArrow(predict, extended(docs, lang_pred="string", score="double"))
+    return docs.mapInArrow(predict, extended(docs, lang_pred="string", score="double", fit="double"))
