@@ -14,13 +14,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from tripmart.plans import analyses, api, feeds, interval, layout, ml, profiles, revenue, star, star_tests, zones
+from tripmart.plans import analyses, api, feeds, interval, layout, ml, operations, profiles, revenue, star, star_tests, zones
 
 
 def available_jobs() -> dict:
     """Every ``*_job(spark, root)`` function of the plan modules, by short name."""
     jobs = {}
-    for module in (star, star_tests, interval, revenue, analyses, api, feeds, profiles, zones, layout, ml):
+    for module in (star, star_tests, interval, revenue, analyses, api, feeds, profiles, zones, layout, ml, operations):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.endswith("_job") and fn.__module__ == module.__name__:
                 jobs[name[: -len("_job")]] = fn

@@ -59,6 +59,20 @@ SELECT request_id, book_key, json_extract_string(b, '$.title') AS title,
 FROM v
 """
 
+BOOK_CATALOGUE_SQL = f"""
+WITH asked AS (
+    SELECT DISTINCT request_id, trim(k) AS book_key FROM (SELECT request_id, unnest(string_split(bibkeys, ',')) AS k FROM book_batches)
+    WHERE trim(k) <> ''
+), latest AS (
+    SELECT r.*, b.requested_at, row_number() OVER (PARTITION BY book_key ORDER BY b.requested_at DESC, request_id DESC) AS rn
+    FROM ({BOOK_RECORDS_LOAD_SQL}) r JOIN (SELECT DISTINCT request_id, requested_at FROM book_batches) b USING (request_id)
+)
+SELECT a.book_key, count(*) AS times_requested, any_value(l.request_id) IS NOT NULL AS found, any_value(l.requested_at) AS last_found_at,
+       any_value(l.title) AS title, any_value(l.authors) AS authors,
+       CAST(nullif(regexp_extract(any_value(l.publish_date), '[0-9]{{4}}'), '') AS INTEGER) AS publication_year
+FROM asked a LEFT JOIN latest l ON l.book_key = a.book_key AND l.rn = 1 GROUP BY a.book_key
+"""
+
 PLAYER_PROFILES_LOAD_SQL = """
 WITH f AS (
   SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY fetched_at DESC, body ASC) AS rn

@@ -447,12 +447,16 @@ def rejected_trips_job(spark: SparkSession, root: str) -> DataFrame:
     return store_table(spark, rejected_trips(landed, start, end), "rejected_trips")
 
 
+def staged_trips(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> DataFrame:
+    """The stored staged trips of both metered services for ``[start, end)``, landed and staged anew."""
+    _, _, staged, _ = _pipeline(spark, root, start, end, report=False)
+    return staged.select(*STAGED_COLUMNS)
+
+
 @job
 def staged_trips_window_job(spark: SparkSession, root: str) -> DataFrame:
     """Clean, deduplicate and label the landed trips of a window, replacing that window in the staged table."""
-    start, end = SERVICE_WINDOW
-    _, _, staged, _ = _pipeline(spark, root, start, end, report=False)
-    return staged.select(*STAGED_COLUMNS)
+    return staged_trips(spark, root, *SERVICE_WINDOW)
 
 
 @job
