@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.session import job
@@ -25,12 +25,17 @@ COLUMNS = ("endpoint string, page int, crawl int, trip_no bigint, vendor_name st
 PAGES_PER_BLOCK = 1000
 
 
-def receipts(taken: DataFrame, crawl: int) -> DataFrame:
-    """One typed row per record of the taken pages, repeats kept; absent fields are NULL."""
-    rows = taken.select("endpoint", "page", F.explode(F.from_json("body", RECORD)).alias("r"))
+def parsed_receipts(pages: DataFrame, *kept: str | Column) -> DataFrame:
+    """One typed row per record of the pages' bodies after the ``kept`` columns, repeats kept; absent fields are NULL."""
+    rows = pages.select(*kept, F.explode(F.from_json("body", RECORD)).alias("r"))
     pickup = F.when(F.col("r.pickup_at").rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"), F.col("r.pickup_at"))
-    return rows.select("endpoint", F.col("page").cast("int"), F.lit(crawl).cast("int").alias("crawl"), "r.trip_no", "r.vendor_name",
-                       pickup.try_cast("timestamp_ntz").alias("pickup_at"), "r.payment", "r.total")
+    return rows.select(*rows.columns[:-1], "r.trip_no", "r.vendor_name", pickup.try_cast("timestamp_ntz").alias("pickup_at"),
+                       "r.payment", "r.total")
+
+
+def receipts(taken: DataFrame, crawl: int) -> DataFrame:
+    """The records of the taken pages, each with its feed, page and crawl."""
+    return parsed_receipts(taken, "endpoint", F.col("page").cast("int").alias("page"), F.lit(crawl).cast("int").alias("crawl"))
 
 
 def read_receipts(spark: SparkSession, path: str) -> DataFrame:
