@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.quality import DataTestFailure
 from tripmart.plans import feeds, interval, profiles
-from tripmart.plans.api import replace_table
+from tripmart.sinks.versions import current_version, read_current, replace_table
 from tripmart.sources.api import http_profile_fetcher, replay_fetcher
 
 
@@ -83,4 +83,18 @@ def test_a_refresh_leaves_no_old_rows_or_columns_and_a_failing_one_leaves_the_ta
     assert replace_table(spark, spark.range(2), path).columns == ["id"]
     with pytest.raises(Exception, match="no rows today"):
         replace_table(spark, spark.range(3).select(F.raise_error(F.lit("no rows today")).alias("id")), path)
-    assert spark.read.parquet(path).count() == 2
+    assert read_current(spark, path).count() == 2
+
+
+def test_a_replacement_shows_only_when_complete_and_may_read_the_old_table(spark, scratch):
+    path = f"{scratch}/table"
+    with pytest.raises(FileNotFoundError):
+        read_current(spark, path)
+    replace_table(spark, spark.range(2), path)
+    # Stopped after its rows were written, before its entry in the list of versions.
+    spark.range(9).write.parquet(f"{path}/rows_0")
+    assert read_current(spark, path).count() == 2
+    for rows in (4, 8, 16):
+        old = read_current(spark, path)
+        assert replace_table(spark, old.union(old), path).count() == rows
+    assert current_version(spark, path) == 4

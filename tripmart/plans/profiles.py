@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.operators.dedup import keep_first
-from tripmart.plans.api import replace_table
 from tripmart.session import job
 from tripmart.sinks.files import store_table
+from tripmart.sinks.versions import replace_table
 from tripmart.sources.api import Fetcher, replay_profile_fetcher
 from tripmart.sources.tables import read_table
 from tripmart.workspace import new_folder
