@@ -10,6 +10,7 @@ from pyspark.sql import Row
 from tripmart import schemas
 from tripmart.operators.comparison import differing_partitions, row_changes
 from tripmart.plans import restatement, star
+from tripmart.plans.maintenance import read_stored, write_fact
 
 ROWS = "month string, id int, name string, size int"
 
@@ -54,3 +55,22 @@ def test_a_report_takes_in_inserted_updated_and_deleted_trips(spark, scratch):
         stored = restatement.revenue_report(spark.read.parquet(path)).select(rebuilt.columns)
         assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, rebuilt.collect()), key=str)
         assert restatement.take_in_changes(spark, changes, path).isEmpty()
+
+
+def test_a_repair_by_day_builds_only_those_days_and_keeps_the_rest(spark, scratch):
+    first, stray, other = dt.datetime(2020, 5, 1, 8), dt.datetime(2020, 5, 9, 23), dt.datetime(2020, 4, 2)
+    old = [trip(1, "A", first, "5"), trip(2, "A", stray, "6"), trip(3, "A", None, "7"), trip(4, "B", other, "8")]
+    # Wrong totals on days that are not named, made up for the test: they must be neither built nor compared.
+    new = [trip(1, "A", first, "50"), trip(5, "A", stray, "9"), trip(3, "A", None, "7.5"), trip(4, "B", other, "80")]
+    before, after = (spark.createDataFrame(rows, schemas.FACT_TRIPS) for rows in (old, new))
+    fact, report = f"{scratch}/fact", f"{scratch}/report"
+    write_fact(spark, before, fact)
+    restatement.store_report(spark, before, report)
+    days = restatement.pickup_days(after.where("trip_id in (3, 5)"))
+    assert days == [stray.date(), None]
+    listed = {(r.revenue_month, r.change, r.old_trips, r.new_trips, r.new_total_amount)
+              for r in restatement.restate_revenue(spark, after, fact, report, days=days).collect()}
+    assert listed == {(dt.date(2020, 5, 1), "update", 2, 2, Decimal(14)), (None, "update", 1, 1, Decimal("7.5"))}
+    assert {(r.trip_id, r.total_amount) for r in read_stored(spark, fact).collect()} == {
+        ("1", Decimal(5)), ("5", Decimal(9)), ("3", Decimal("7.5")), ("4", Decimal(8))}
+    assert restatement.restate_revenue(spark, after, fact, report, days=days).isEmpty()

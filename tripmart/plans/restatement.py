@@ -44,11 +44,23 @@ def _picked_up_in(months: Sequence) -> Column:
     return inside
 
 
+def _picked_up_on(days: Sequence) -> Column:
+    """Pickups on any of the given days, which may hold None."""
+    day = F.to_date("pickup_datetime")
+    known = F.coalesce(day.isin([d for d in days if d is not None]), F.lit(False))
+    return known | day.isNull() if None in days else known
+
+
 def pickup_months(*rows: DataFrame) -> list:
     """The months of all pickups in the given rows, which have a column ``pickup_datetime``."""
     return sorted({r[0] for df in rows for r in df.select(month_start("pickup_datetime")).distinct().collect()}, key=str)
 
 
+def pickup_days(*rows: DataFrame) -> list:
+    """The days of all pickups in the given rows, which have a column ``pickup_datetime``."""
+    return sorted({r[0] for df in rows for r in df.select(F.to_date("pickup_datetime")).distinct().collect()}, key=str)
+
+
 @dataclass
 class Repair:
     """The right content of the months that differ, staged, and the trips that change with it."""
@@ -66,23 +78,33 @@ class Repair:
             self.table.publish(self.rows, self.staging, self.months)
 
 
-def find_repair(spark: SparkSession, fact: DataFrame, path: str, months: Sequence | None = None) -> Repair:
+def find_repair(spark: SparkSession, fact: DataFrame, path: str, months: Sequence | None = None,
+                days: Sequence | None = None) -> Repair:
     """What it takes to make the trip fact stored at ``path`` equal to ``fact``; nothing is changed yet.
 
-    ``months`` names the pickup months that may differ, where the caller
-    knows them.  Otherwise both sides are compared month by month through
-    digests, whatever the newest stored pickup is.
+    ``days`` or ``months`` names the pickup days or months that may differ,
+    where the caller knows them.  Otherwise both sides are compared month by
+    month through digests, whatever the newest stored pickup is.  Days are the
+    better choice: a file often holds a few pickups of other months, whose
+    remaining days are then copied from the stored fact, not built again.
     """
     table = PartitionedTable(spark, path, PICKUP_MONTH)
     current = read_stored(spark, path)
     wanted = fact.select(*FACT_COLUMNS, month_start("pickup_datetime").alias(PICKUP_MONTH))
-    if months is None:
+    if days is not None:
+        months = sorted({d and d.replace(day=1) for d in days}, key=str)
+    elif months is None:
         months = differing_partitions(current, wanted, PICKUP_MONTH, FACT_COLUMNS)
+    due = F.lit(True) if days is None else _picked_up_on(days)
     staging, folder = new_folder(spark, "repaired_months"), new_folder(spark, "changed_trips")
-    wanted.where(_picked_up_in(months)).write.parquet(staging)
+    wanted.where(_picked_up_in(months) & due).write.parquet(staging)
     rows = spark.read.schema(wanted.schema).parquet(staging)
-    changes = row_changes(current.where(in_partitions(PICKUP_MONTH, months)), rows, star.TRIP_KEY, FACT_COLUMNS)
+    stored = current.where(in_partitions(PICKUP_MONTH, months))
+    changes = row_changes(stored.where(due), rows, star.TRIP_KEY, FACT_COLUMNS)
     changes.write.parquet(folder)
+    if days is not None:
+        stored.where(~due).select(*wanted.columns).write.mode("append").parquet(staging)
+        rows = spark.read.schema(wanted.schema).parquet(staging)
     return Repair(table, list(months), staging, rows, folder, spark.read.schema(changes.schema).parquet(folder))
 
 
@@ -186,17 +208,19 @@ def take_in_changes(spark: SparkSession, changes: DataFrame, path: str) -> DataF
     return listed
 
 
-def restate_revenue(spark: SparkSession, fact: DataFrame, fact_path: str, report_path: str, months: Sequence | None = None) -> DataFrame:
+def restate_revenue(spark: SparkSession, fact: DataFrame, fact_path: str, report_path: str, months: Sequence | None = None,
+                    days: Sequence | None = None) -> DataFrame:
     """Bring the stored fact and the stored report up to date with ``fact``; list the report rows that changed.
 
-    ``months`` are the pickup months that may differ (:func:`pickup_months`
-    of the rows in changed files); without them all months are compared.  A
-    run that stopped between the two tables is finished by the next one.
+    ``days`` or ``months`` are the pickup days or months that may differ
+    (:func:`pickup_days` or :func:`pickup_months` of the rows in changed
+    files); without them all months are compared.  A run that stopped between
+    the two tables is finished by the next one.
     """
     left_over = _noted_changes(spark, report_path)
     if left_over is not None:
         take_in_changes(spark, left_over, report_path)
-    repair = find_repair(spark, fact, fact_path, months)
+    repair = find_repair(spark, fact, fact_path, months, days)
     _note_changes(spark, report_path, repair.changes_folder)
     repair.publish()
     listed = take_in_changes(spark, repair.changes, report_path)
