@@ -20,15 +20,24 @@ from tripmart.functions.codes import parse_int_code
 from tripmart.sources.files import TRIP_TIME_FORMAT, csv_scan_raw
 
 AUDIT = "file_path string, column_name string, rows long, empty_values long, bad_values long, example_bad string"
+PLAIN_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def fits(column: str, kind: T.DataType) -> Column:
-    """Whether the typed reader keeps a non-blank text value."""
+    """Whether the typed reader keeps a non-blank text value.
+
+    Most values are written in the plainest way.  A cast recognizes those,
+    and only the others go through the slower parser.
+    """
     value = F.col(f"`{column}`")
+    if isinstance(kind, T.StringType):
+        return F.lit(True)
     if isinstance(kind, (T.IntegerType, T.LongType)):
-        return parse_int_code(value).isNotNull()
+        plain = value.try_cast(T.IntegerType()).cast("string") == value
+        return F.when(plain, True).otherwise(parse_int_code(value).isNotNull())
     if isinstance(kind, T.TimestampNTZType):
-        return F.try_to_timestamp(value, F.lit(TRIP_TIME_FORMAT)).isNotNull()
+        plain = value.rlike(PLAIN_TIME) & value.try_cast(kind).isNotNull()
+        return F.when(plain, True).otherwise(F.try_to_timestamp(value, F.lit(TRIP_TIME_FORMAT)).isNotNull())
     return value.try_cast(kind).isNotNull()
 
 
@@ -47,15 +56,30 @@ def files_by_header(spark: SparkSession, folder: str, glob: str = "*.csv*") -> d
 
 
 def _audit_alike(spark: SparkSession, paths: list[str], declared: Mapping[str, T.DataType]) -> DataFrame:
-    """The audit of files that share one header: one pass, one row per file before the columns are laid out as rows."""
+    """The audit of files that share one header: one pass, one row per file before the columns are laid out as rows.
+
+    Rows are first counted per file and set of bad values.  That needs no
+    sort, and as most rows have no bad value, few groups are left to merge.
+    """
     raw = csv_scan_raw(spark, paths)
-    counts = [F.count(F.lit(1)).alias("rows")]
+    kinds = [declared.get(name, T.StringType()) for name in raw.columns]
+    typed = [i for i, kind in enumerate(kinds) if not isinstance(kind, T.StringType)]
+    blanks, bads = [], []
     for i, name in enumerate(raw.columns):
         value = F.col(f"`{name}`")
         blank = value.isNull() | (F.trim(value) == "")
-        bad = ~blank & ~fits(name, declared.get(name, T.StringType()))
-        counts += [F.count_if(blank).alias(f"empty{i}"), F.count_if(bad).alias(f"bad{i}"), F.min(F.when(bad, value)).alias(f"example{i}")]
-    per_file = raw.withColumn("file_path", F.col("_metadata.file_path")).groupBy("file_path").agg(*counts)
+        blanks.append(blank.alias(f"blank{i}"))
+        if i in typed:
+            bads.append(F.when(~blank & ~fits(name, kinds[i]), value).alias(f"bad{i}"))
+    alike = (raw.select(F.col("_metadata.file_path").alias("file_path"), *blanks, *bads)
+             .groupBy("file_path", *[f"bad{i}" for i in typed])
+             .agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(f"blank{i}").alias(f"empty{i}") for i in range(len(kinds))]))
+    counts = [F.sum("rows").alias("rows")]
+    for i in range(len(kinds)):
+        counts.append(F.sum(f"empty{i}").alias(f"empty{i}"))
+        bad = F.col(f"bad{i}") if i in typed else F.lit(None).cast("string")
+        counts += [F.sum(F.when(bad.isNotNull(), F.col("rows")).otherwise(0)).alias(f"bad{i}"), F.min(bad).alias(f"example{i}")]
+    per_file = alike.groupBy("file_path").agg(*counts)
     columns = [F.struct(F.lit(name).alias("column_name"), "rows", F.col(f"empty{i}").alias("empty_values"),
                         F.col(f"bad{i}").alias("bad_values"), F.col(f"example{i}").alias("example_bad")) for i, name in enumerate(raw.columns)]
     return per_file.select("file_path", F.inline(F.array(*columns)))
